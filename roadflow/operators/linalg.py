@@ -95,18 +95,21 @@ def r_factor(df: DataFrame, columns: list[Column]) -> tuple[int, np.ndarray]:
     return grouped_r_factors(df, columns, None)
 
 
-def min_norm_solve(r_x: np.ndarray, r_y: np.ndarray, rcond: float | None = None) -> np.ndarray:
+def min_norm_solve(r_x: np.ndarray, r_y: np.ndarray, n_rows: int | None = None,
+                   rcond: float | None = None) -> np.ndarray:
     """Minimum-norm least-squares coefficients from the factor of ``[X | y]``.
 
     ``r_x`` is the leading d x d block and ``r_y`` the top d entries of the
     last column: the problem reduces to ``min ||r_x w - r_y||`` with the same
-    minimizers as the original one.
+    minimizers as the original one. Singular values below
+    ``eps * max(n_rows, d)`` times the largest count as zero, the usual
+    cutoff for the full n x d problem.
     """
     d = r_x.shape[1]
     if r_x.shape[0] == 0:
         return np.zeros(d)
     if rcond is None:
-        rcond = np.finfo(float).eps * max(r_x.shape) * 10
+        rcond = np.finfo(float).eps * max(n_rows or 0, d)
     w, *_ = np.linalg.lstsq(r_x, r_y, rcond=rcond)
     return w
 
@@ -127,6 +130,6 @@ def least_squares(df: DataFrame, features: list[Column], label: Column
     n, r = r_factor(df, [*features, label])
     d = len(features)
     r_x, r_y, resid = split_xy(r, d)
-    w = min_norm_solve(r_x, r_y)
+    w = min_norm_solve(r_x, r_y, n)
     rss = float(np.sum((r_x @ w - r_y) ** 2) + resid ** 2)
     return n, w, rss
