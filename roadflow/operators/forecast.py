@@ -78,6 +78,10 @@ def _dec(c: Column) -> Column:
     return c.cast("decimal(38,0)")
 
 
+def _dbl(c: Column) -> Column:
+    return c.cast("double")
+
+
 def forecast_linear(series: DataFrame, points: DataFrame) -> DataFrame:
     """Linear-trend prediction at each point whose series is non-empty."""
     y1, y2, y = F.col("year").cast("long"), F.col("month").cast("long"), F.col("event_count")
@@ -93,17 +97,16 @@ def forecast_linear(series: DataFrame, points: DataFrame) -> DataFrame:
     c2y = n * _dec(F.col("s2y")) - s2 * sy
     det = c11 * c22 - c12 * c12
     nd = F.col("n").cast("double")
-    d = lambda c: c.cast("double")  # noqa: E731 - local shorthand
     # Deviations of the asked point from the series means, times n.
-    dx1 = F.col("t_year").cast("double") * nd - d(F.col("s1"))
-    dx2 = F.col("t_month").cast("double") * nd - d(F.col("s2"))
-    mean = d(F.col("sy")) / nd
-    full = mean + (d(c22 * c1y - c12 * c2y) * dx1 + d(c11 * c2y - c12 * c1y) * dx2) / (d(det) * nd)
-    only1 = mean + d(c1y) / d(c11) * dx1 / nd
-    only2 = mean + d(c2y) / d(c22) * dx2 / nd
+    dx1 = F.col("t_year").cast("double") * nd - _dbl(F.col("s1"))
+    dx2 = F.col("t_month").cast("double") * nd - _dbl(F.col("s2"))
+    mean = _dbl(F.col("sy")) / nd
+    full = mean + (_dbl(c22 * c1y - c12 * c2y) * dx1 + _dbl(c11 * c2y - c12 * c1y) * dx2) / (_dbl(det) * nd)
+    only1 = mean + _dbl(c1y) / _dbl(c11) * dx1 / nd
+    only2 = mean + _dbl(c2y) / _dbl(c22) * dx2 / nd
     sign = F.when(c12 > 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-    collinear = mean + 0.5 * (d(c1y) / d(c11) * dx1 / nd
-                              + sign * d(c1y) / F.sqrt(d(c11) * d(c22)) * dx2 / nd)
+    collinear = mean + 0.5 * (_dbl(c1y) / _dbl(c11) * dx1 / nd
+                              + sign * _dbl(c1y) / F.sqrt(_dbl(c11) * _dbl(c22)) * dx2 / nd)
     zero = F.lit(0).cast("decimal(38,0)")
     prediction = (F.when((c11 == zero) & (c22 == zero), mean)
                   .when(c11 == zero, only2)
@@ -136,20 +139,19 @@ def forecast_knn(series: DataFrame, points: DataFrame, k: int = 3) -> DataFrame:
 # --------------------------------------------------------------------- svr
 
 
-def svr_fit_predict(x: np.ndarray, y: np.ndarray, xq: np.ndarray, c: float = 1.0,
-                    epsilon: float = 0.2, gamma: float = 0.5, tol: float = 1e-9,
-                    max_iter: int | None = None) -> np.ndarray:
-    """Epsilon-SVR with an RBF kernel, solved by SMO; predictions at ``xq``.
+def svr_fit(x: np.ndarray, y: np.ndarray, c: float = 1.0, epsilon: float = 0.2,
+            gamma: float = 0.5, tol: float = 1e-9, max_iter: int | None = None):
+    """Epsilon-SVR with an RBF kernel, solved by SMO.
 
     Dual in 2n variables (alpha, alpha*): minimize
     ``1/2 a^T Q a + p^T a`` s.t. ``s^T a = 0``, ``0 <= a <= C`` with
     ``s = (1..1, -1..-1)``, working-set selection by second-order gain
     (Fan, Chen and Lin, 2005). The intercept is the mean over free variables,
-    or the midpoint of its feasible interval when none is free.
+    or the midpoint of its feasible interval when none is free. Returns the
+    dual coefficients ``alpha - alpha*`` and the offset ``rho``; the model is
+    ``f(x) = sum_i coef_i k(x_i, x) - rho``.
     """
     n = len(y)
-    if n == 0:
-        return np.zeros(len(xq))
     sq = ((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2)
     kern = np.exp(-gamma * sq)
     s = np.concatenate([np.ones(n), -np.ones(n)])
@@ -226,7 +228,15 @@ def svr_fit_predict(x: np.ndarray, y: np.ndarray, xq: np.ndarray, c: float = 1.0
         ub = np.min(syg[ub_mask]) if ub_mask.any() else np.inf
         lb = np.max(syg[lb_mask]) if lb_mask.any() else -np.inf
         rho = float((ub + lb) / 2)
-    coef = a[:n] - a[n:]
+    return a[:n] - a[n:], rho
+
+
+def svr_fit_predict(x: np.ndarray, y: np.ndarray, xq: np.ndarray, c: float = 1.0,
+                    epsilon: float = 0.2, gamma: float = 0.5) -> np.ndarray:
+    """Fit the SVR on (x, y) and evaluate it at the rows of ``xq``."""
+    if len(y) == 0:
+        return np.zeros(len(xq))
+    coef, rho = svr_fit(x, y, c=c, epsilon=epsilon, gamma=gamma)
     kq = np.exp(-gamma * ((xq[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
     return kq @ coef - rho
 

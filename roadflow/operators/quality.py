@@ -105,7 +105,7 @@ def flag_zone_outliers(readings: DataFrame, k: float = 1.0, spread: str = "stdde
     * ``spread='stddev'``: 'zone_outlier' when ``|x - S/n| > k * sd`` with the
       population deviation, i.e. ``(n*x - S)^2 > k^2 * (n*Q - S^2)``;
     * ``spread='sum_squares'``: 'zone_outlier' when ``|x - S/n|`` exceeds the
-      sum of squared deviations, i.e. ``n*|n*x - S| > n*Q - S^2``.
+      sum of squared deviations, i.e. ``|n*x - S| > n*Q - S^2``.
 
     A flow on the threshold stays valid. Every input row comes out once.
     """
@@ -120,7 +120,7 @@ def flag_zone_outliers(readings: DataFrame, k: float = 1.0, spread: str = "stdde
     if spread == "stddev":
         outlier = _scaled_greater(_square(en * ex - es), en * eq - _square(es), k)
     elif spread == "sum_squares":
-        outlier = en * F.abs(en * ex - es) > en * eq - _square(es)
+        outlier = F.abs(en * ex - es) > en * eq - _square(es)
     else:
         raise ValueError(f"unknown spread {spread!r}")
     reason = (F.when(flow < 0, F.lit("negative_flow"))
