@@ -69,21 +69,15 @@ def month_range(valid: DataFrame):
     return row["lo"], row["hi"]
 
 
-def box_event_counts(valid: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Monthly counts per box and type with zero months filled.
+def fill_zero_months(counts: DataFrame, lo, hi) -> DataFrame:
+    """Every month from ``lo`` to ``hi`` and every type for each box that has
+    a count, with 0 where the box had no event of that type that month.
 
-    Counting happens on the (box, month, type) key after the grid join, with
-    partial aggregation before the shuffle. The dense frame of months and types
-    is generated per box by ``explode`` over a month sequence and the type
-    list, then the counts are left-joined onto it.
+    The dense frame is generated per box by ``explode`` over a month sequence
+    and the type list, then the counts are left-joined onto it.
     """
-    lo, hi = month_range(valid)
-    pairs = events_in_boxes(valid.select("event_id", "event_type", "event_month",
-                                         "latitude", "longitude"), boxes)
-    counts = (pairs.groupBy(*BOX_COLS, F.col("event_month").alias("month"), "event_type")
-              .agg(F.count(F.lit(1)).alias("event_count")))
     if lo is None:
-        return counts
+        return counts.select(*BOX_COLS, "month", "event_type", "event_count")
     active = counts.select(*BOX_COLS).dropDuplicates()
     months = F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 MONTH"))
     dense = (active.withColumn("month", F.explode(months))
@@ -91,3 +85,18 @@ def box_event_counts(valid: DataFrame, boxes: DataFrame) -> DataFrame:
     keys = [*BOX_COLS, "month", "event_type"]
     return (dense.join(counts, keys, "left")
             .select(*keys, F.coalesce("event_count", F.lit(0).cast("long")).alias("event_count")))
+
+
+def box_event_counts(valid: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Monthly counts per box and type with zero months filled.
+
+    Counting happens on the (box, month, type) key after the grid join, with
+    partial aggregation before the shuffle; the month range spans all valid
+    events, inside a box or not.
+    """
+    lo, hi = month_range(valid)
+    pairs = events_in_boxes(valid.select("event_id", "event_type", "event_month",
+                                         "latitude", "longitude"), boxes)
+    counts = (pairs.groupBy(*BOX_COLS, F.col("event_month").alias("month"), "event_type")
+              .agg(F.count(F.lit(1)).alias("event_count")))
+    return fill_zero_months(counts, lo, hi)
