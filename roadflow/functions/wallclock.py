@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 MEASUREMENT_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})([+-]\d{2})$"
 
 
-def _part(text: Column, index: int) -> Column:
-    return F.regexp_extract(text, MEASUREMENT_PATTERN, index)
+def _field(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).cast("int")
 
 
 def with_wall_clock(df: DataFrame, text_col: str = "measurement_start") -> DataFrame:
@@ -26,35 +26,32 @@ def with_wall_clock(df: DataFrame, text_col: str = "measurement_start") -> DataF
     calendar date and 24-hour time in the expected layout),
     ``utc_offset_hours``, ``reading_date``, ``minute_of_day`` and
     ``local_epoch_seconds`` (the wall clock read as if it were UTC).
+
+    The layout is checked once with a regular expression; the fields then sit
+    at fixed positions and are cut out with ``substring``.
     """
     text = F.col(text_col)
-    year = _part(text, 1).cast("int")
-    month = _part(text, 2).cast("int")
-    day = _part(text, 3).cast("int")
-    hour = _part(text, 4).cast("int")
-    minute = _part(text, 5).cast("int")
-    second = _part(text, 6).cast("int")
-    well_formed = (
-        text.rlike(MEASUREMENT_PATTERN)
-        & (hour <= 23) & (minute <= 59) & (second <= 59)
-    )
-    local = F.when(
-        well_formed,
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)")),
-    )
+    well_formed = F.coalesce(text.rlike(MEASUREMENT_PATTERN), F.lit(False))
+    year, month, day = _field(text, 1, 4), _field(text, 6, 2), _field(text, 9, 2)
+    hour, minute, second = _field(text, 12, 2), _field(text, 15, 2), _field(text, 18, 2)
+    offset = _field(text, 20, 3)
+    valid_clock = (hour <= 23) & (minute <= 59) & (second <= 59)
+    local = F.when(well_formed & valid_clock,
+                   F.try_make_timestamp_ntz(year, month, day, hour, minute,
+                                            second.cast("decimal(8,6)")))
     parsed = df.withColumn("measured_local", local)
     ok = F.col("measured_local").isNotNull()
-    reading_date = F.when(ok, F.to_date(F.col("measured_local")))
+    reading_date = F.to_date(F.col("measured_local"))
+    wall = F.col("measured_local")
     return (
         parsed
-        .withColumn("utc_offset_hours", F.when(ok, _part(text, 7).cast("int")))
+        .withColumn("utc_offset_hours", F.when(ok, offset))
         .withColumn("reading_date", reading_date)
-        .withColumn("minute_of_day", F.when(ok, hour * 60 + minute))
+        .withColumn("minute_of_day", F.hour(wall) * 60 + F.minute(wall))
         .withColumn(
             "local_epoch_seconds",
-            F.when(ok, F.unix_date(reading_date).cast("long") * 86400
-                   + hour.cast("long") * 3600 + minute * 60 + second),
-        )
+            F.unix_date(F.col("reading_date")).cast("long") * 86400
+            + F.hour(wall).cast("long") * 3600 + F.minute(wall) * 60 + F.second(wall))
     )
 
 

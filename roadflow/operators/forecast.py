@@ -261,8 +261,14 @@ def forecast_svr(series: DataFrame, points: DataFrame) -> DataFrame:
     monthly series and its distinct request points, so its size is bounded
     by the history length however many requests repeat a box.
     """
-    hist = series.select(*SERIES_KEYS, "year", "month", F.col("event_count").cast("double"))
-    pts = distinct_points(points)
+    spark = series.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # An explicit partition count keeps adaptive execution from folding the
+    # (small) series table into one task: each series is solved in Python,
+    # so the work must stay spread over the configured partitions.
+    hist = (series.select(*SERIES_KEYS, "year", "month", F.col("event_count").cast("double"))
+            .repartition(parts, *SERIES_KEYS))
+    pts = distinct_points(points).repartition(parts, *SERIES_KEYS)
     return (hist.groupBy(*SERIES_KEYS).cogroup(pts.groupBy(*SERIES_KEYS))
             .applyInPandas(_svr_group, PREDICTION_SCHEMA))
 

@@ -27,6 +27,12 @@ INGEST_COLUMNS = (
     "reading_date", "minute_of_day", "speed", "flow", "occupancy", "quality", "received_at",
 )
 
+# Columns the checks carry through their shuffles: narrow and fixed-width.
+CHECK_COLUMNS = (
+    "reading_id", "lane_id", "zone_id", "lane_number", "reading_date", "minute_of_day",
+    "flow", "local_epoch_seconds",
+)
+
 LABEL_COLUMNS = (
     "reading_id", "lane_id", "zone_id", "reading_date", "minute_of_day", "flow",
     "is_valid", "reason",
@@ -115,7 +121,8 @@ def flag_zone_outliers(readings: DataFrame, k: float = 1.0, spread: str = "stdde
     n = F.count(F.when(nonneg, 1)).over(w)
     s = F.sum(F.when(nonneg, flow.cast("long"))).over(w)
     q = F.sum(F.when(nonneg, flow.cast("long") * flow.cast("long"))).over(w)
-    out = (readings.withColumn("_n", n).withColumn("_s", s).withColumn("_q", q))
+    # One select, so the three aggregates share a single Window operator.
+    out = readings.select("*", n.alias("_n"), s.alias("_s"), q.alias("_q"))
     en, ex, es, eq = _exact(F.col("_n")), _exact(flow), _exact(F.col("_s")), _exact(F.col("_q"))
     if spread == "stddev":
         outlier = _scaled_greater(_square(en * ex - es), en * eq - _square(es), k)
@@ -145,7 +152,7 @@ def labeled_zone_readings(readings: DataFrame, lanes: DataFrame, k: float = 1.0,
     ``lane_number`` for the neighbor recheck.
     """
     parsed = parse_readings(readings, lanes).filter(
-        F.col("problem").isNull() & F.col("flow").isNotNull())
+        F.col("problem").isNull() & F.col("flow").isNotNull()).select(*CHECK_COLUMNS)
     if bucket_minutes == 1:
         groups = ZONE_MINUTE
     else:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadflow.operators import impute, quality
 from roadflow.operators import zones as Z
-from roadflow.session import run_folder
+from roadflow.session import materialize, run_folder
 from roadflow.sources import tables, textfiles
 
 LABELS = list(quality.LABEL_COLUMNS)
@@ -33,6 +33,11 @@ def zone_checked(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return quality.labeled_zone_readings(readings, lanes, **kw)
 
 
+def zone_checked_once(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    """The zone-checked readings materialized for jobs that read them twice."""
+    return materialize(zone_checked(spark, data_dir, **kw))
+
+
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     lanes = tables.read_lanes(spark, data_dir)
     return Z.zone_neighbor_edges(Z.zone_table(lanes))
@@ -78,7 +83,7 @@ def negative_measure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_neighbor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone check, then the neighbor recheck with the truncated pool mean."""
-    labeled = zone_checked(spark, data_dir)
+    labeled = zone_checked_once(spark, data_dir)
     return quality.flag_neighbor_outliers(labeled, _edges(spark, data_dir)).select(*LABELS)
 
 
@@ -87,20 +92,21 @@ def neighbor_outliers_after_negative_check(spark: SparkSession, data_dir: str) -
     readings, lanes = _inputs(spark, data_dir)
     parsed = quality.parse_readings(readings, lanes).filter(
         F.col("problem").isNull() & F.col("flow").isNotNull())
-    labeled = quality.flag_negative_flow(parsed.dropDuplicates(["reading_id"]))
+    labeled = materialize(quality.flag_negative_flow(
+        parsed.select(*quality.CHECK_COLUMNS).dropDuplicates(["reading_id"])))
     return quality.flag_neighbor_outliers(labeled, _edges(spark, data_dir)).select(*LABELS)
 
 
 def neighbor_outliers_exact_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbor recheck centered on the exact pool mean."""
-    labeled = zone_checked(spark, data_dir)
+    labeled = zone_checked_once(spark, data_dir)
     return quality.flag_neighbor_outliers(
         labeled, _edges(spark, data_dir), center="exact").select(*LABELS)
 
 
 def neighborhood_flow_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, sum, truncated mean and deviation of each zone-minute pool."""
-    return quality.neighborhood_flow_stats(zone_checked(spark, data_dir), _edges(spark, data_dir))
+    return quality.neighborhood_flow_stats(zone_checked_once(spark, data_dir), _edges(spark, data_dir))
 
 
 def export_labeled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,14 +132,14 @@ def _legacy_frame(labeled: DataFrame, readings: DataFrame, lanes: DataFrame) ->
 def train_flow_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The global flow model fitted on readings valid after the zone check."""
     _, lanes = _inputs(spark, data_dir)
-    model = impute.fit_flow_model(spark, zone_checked(spark, data_dir), lanes)
+    model = impute.fit_flow_model(spark, zone_checked_once(spark, data_dir), lanes)
     return model.select("max_flow", "w_longitude", "w_latitude", "train_mse", "n_train")
 
 
 def train_flow_model_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow model with the wall-clock time feature relative to 2016-01-01."""
     _, lanes = _inputs(spark, data_dir)
-    model = impute.fit_flow_model(spark, zone_checked(spark, data_dir), lanes,
+    model = impute.fit_flow_model(spark, zone_checked_once(spark, data_dir), lanes,
                                   as_of=FLOW_MODEL_AS_OF)
     return model.select("max_flow", "w_time", "w_longitude", "w_latitude", "train_mse", "n_train")
 
@@ -141,7 +147,7 @@ def train_flow_model_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_rejected_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replacement flows for the readings the zone check rejected."""
     _, lanes = _inputs(spark, data_dir)
-    labeled = zone_checked(spark, data_dir)
+    labeled = zone_checked_once(spark, data_dir)
     model = impute.fit_flow_model(spark, labeled, lanes)
     rejected = labeled.filter(~F.col("is_valid")).select(
         "reading_id", "lane_id", "zone_id", "flow", "reason")
@@ -162,8 +168,8 @@ def cleaned_and_imputed(spark: SparkSession, labeled: DataFrame, lanes: DataFram
 def clean_and_impute_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone check, neighbor recheck, model fit on survivors, replacement flows."""
     _, lanes = _inputs(spark, data_dir)
-    labeled = quality.flag_neighbor_outliers(zone_checked(spark, data_dir),
-                                             _edges(spark, data_dir))
+    labeled = materialize(quality.flag_neighbor_outliers(zone_checked_once(spark, data_dir),
+                                                         _edges(spark, data_dir)))
     return cleaned_and_imputed(spark, labeled, lanes)
 
 
@@ -263,3 +269,30 @@ SELECT u.reading_id, u.lane_id, u.zone_id, u.reading_date, u.minute_of_day, u.fl
        END AS reason
 FROM usable u JOIN stats USING (zone_id, reading_date, minute_of_day)
 """
+
+# DuckDB statement of the usable readings over the views ``readings`` and ``lanes``.
+INGEST_READINGS_SQL = r"""
+WITH dedup AS (SELECT DISTINCT * FROM readings),
+parsed AS (
+  SELECT d.*, l.zone_id,
+         try_strptime(substr(d.measurement_start, 1, 19), '%Y-%m-%d %H:%M:%S') AS ts
+  FROM dedup d JOIN lanes l ON d.lane_id = l.lane_id
+  WHERE regexp_full_match(d.measurement_start, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}')
+    AND CAST(substr(d.measurement_start, 18, 2) AS INT) <= 59
+)
+SELECT reading_id, lane_id, zone_id, ts AS measured_local,
+       CAST(substr(measurement_start, 20, 3) AS INT) AS utc_offset_hours,
+       CAST(ts AS DATE) AS reading_date, CAST(hour(ts) * 60 + minute(ts) AS INT) AS minute_of_day,
+       speed, flow, occupancy, quality, received_at
+FROM parsed WHERE ts IS NOT NULL
+"""
+
+# Zone-minute statistics over the view ``labeled`` (the zone check's rows).
+ZONE_MINUTE_STATS_SQL = """
+SELECT zone_id, reading_date, minute_of_day, count(*) AS n_readings,
+       count(*) FILTER (WHERE flow >= 0) AS n_flows,
+       avg(flow) FILTER (WHERE flow >= 0) AS mean_flow,
+       var_pop(flow) FILTER (WHERE flow >= 0) * count(*) FILTER (WHERE flow >= 0) AS sum_sq_dev,
+       stddev_pop(flow) FILTER (WHERE flow >= 0) AS stddev_flow
+FROM labeled GROUP BY zone_id, reading_date, minute_of_day
+"""

@@ -211,3 +211,47 @@ WITH s AS (
 SELECT trial_id, event_type, n AS n_history, avg(event_count) AS prediction
 FROM ranked WHERE rk <= 3 GROUP BY trial_id, event_type, n
 """
+
+INGEST_TRAFFIC_EVENTS_SQL = """
+WITH ev AS (
+  SELECT DISTINCT event_id, lower(trim(event_type, E' \\t\\n\\r')) AS event_type, created_tstamp,
+         CAST(date_trunc('month', created_tstamp) AS DATE) AS event_month, latitude, longitude,
+         severity, received_at
+  FROM traffic_events
+)
+SELECT * FROM ev
+WHERE event_type IN ('accidents','roadwork','precipitation','device_status','obstruction',
+                     'traffic_condition')
+  AND latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0 AND longitude = 0)
+"""
+
+BOX_EVENT_COUNTS_SQL = """
+WITH ev AS (
+  SELECT DISTINCT event_id, lower(trim(event_type, E' \\t\\n\\r')) AS event_type,
+         CAST(date_trunc('month', created_tstamp) AS DATE) AS month, latitude, longitude
+  FROM traffic_events
+), valid AS (
+  SELECT * FROM ev
+  WHERE event_type IN ('accidents','roadwork','precipitation','device_status','obstruction',
+                       'traffic_condition')
+    AND latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0 AND longitude = 0)
+), b AS (SELECT DISTINCT lat1, long1, lat2, long2 FROM trials),
+hits AS (
+  SELECT b.lat1, b.long1, b.lat2, b.long2, v.month, v.event_type, count(*) AS n
+  FROM b JOIN valid v
+    ON v.latitude BETWEEN least(b.lat1, b.lat2) AND greatest(b.lat1, b.lat2)
+   AND v.longitude BETWEEN least(b.long1, b.long2) AND greatest(b.long1, b.long2)
+  GROUP BY ALL
+), months AS (
+  SELECT CAST(m AS DATE) AS month
+  FROM (SELECT min(month) AS lo, max(month) AS hi FROM valid) r,
+       generate_series(r.lo, r.hi, INTERVAL 1 MONTH) g(m)
+), types AS (
+  SELECT unnest(['accidents','roadwork','precipitation','device_status','obstruction',
+                 'traffic_condition']) AS event_type
+), active AS (SELECT DISTINCT lat1, long1, lat2, long2 FROM hits)
+SELECT a.lat1, a.long1, a.lat2, a.long2, m.month, t.event_type, coalesce(h.n, 0) AS event_count
+FROM active a CROSS JOIN months m CROSS JOIN types t
+LEFT JOIN hits h ON h.lat1 = a.lat1 AND h.long1 = a.long1 AND h.lat2 = a.lat2
+  AND h.long2 = a.long2 AND h.month = m.month AND h.event_type = t.event_type
+"""

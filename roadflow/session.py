@@ -58,3 +58,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` use the configured shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where a job reads the same intermediate result several times: the
+    branches then share one computation instead of each re-running it from
+    the scans, and the lineage is cut. The checkpoint keeps the frame's
+    partitioning, so grouping on the same keys needs no new shuffle.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -12,9 +12,13 @@ def normalized(df: pd.DataFrame, digits: int = 6) -> pd.DataFrame:
     for c in out.columns:
         if out[c].dtype == object:
             out[c] = out[c].map(lambda v: tuple(v) if isinstance(v, (list, np.ndarray)) else v)
-        if pd.api.types.is_float_dtype(out[c]):
-            out[c] = out[c].round(digits)
-        if pd.api.types.is_datetime64_any_dtype(out[c]):
+        if pd.api.types.is_bool_dtype(out[c]):
+            continue
+        if pd.api.types.is_numeric_dtype(out[c]):
+            out[c] = out[c].astype("float64").round(digits)
+        elif isinstance(out[c].dtype, pd.DatetimeTZDtype):
+            out[c] = out[c].dt.tz_convert("UTC").dt.tz_localize(None).astype(str)
+        elif pd.api.types.is_datetime64_any_dtype(out[c]):
             out[c] = out[c].astype(str)
     out = out.astype(str)
     return out.sort_values(list(out.columns)).reset_index(drop=True)
