@@ -120,7 +120,9 @@ def _geodesic_meters_udf(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series,
                          lon1.to_numpy(dtype=float, na_value=np.nan),
                          lat2.to_numpy(dtype=float, na_value=np.nan),
                          lon2.to_numpy(dtype=float, na_value=np.nan))
-    return pd.Series(out)
+    result = pd.Series(out, dtype="Float64")
+    result[np.isnan(out)] = pd.NA
+    return result
 
 
 @pandas_udf(T.StructType([T.StructField("lat", T.DoubleType()),
@@ -134,10 +136,15 @@ def _destination_udf(lat1: pd.Series, lon1: pd.Series, azimuth: pd.Series,
     return pd.DataFrame({"lat": lat, "lon": lon})
 
 
+# Declared non-deterministic only so that the optimizer does not copy the
+# call into a filter on its result: each distance is then computed once.
+_geodesic_meters_once = _geodesic_meters_udf.asNondeterministic()
+
+
 def geodesic_meters(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """WGS-84 geodesic distance in metres; null if an input is null."""
-    d = _geodesic_meters_udf(lat1, lon1, lat2, lon2)
-    return F.when(F.isnan(d), F.lit(None).cast("double")).otherwise(d)
+    """WGS-84 geodesic distance in metres; null if an input is null or the
+    iteration does not converge (nearly antipodal points)."""
+    return _geodesic_meters_once(lat1, lon1, lat2, lon2)
 
 
 def geodesic_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

@@ -199,11 +199,12 @@ def run_clean_neighbor_readings(spark: SparkSession, labeled_dir: str, neighbor_
 
 
 def run_train_flow_model(spark: SparkSession, labeled_dir: str, lanes_dir: str,
-                         model_dir: str) -> DataFrame:
-    """Fit on a labeled table and save the model; returns the one-row model."""
+                         model_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Fit on a labeled table and save the model (weights, scale and as-of
+    time together); returns the one-row model."""
     labeled = spark.read.parquet(labeled_dir)
     lanes = tables.read_lanes(spark, lanes_dir)
-    model = impute.fit_flow_model(spark, labeled, lanes)
+    model = impute.fit_flow_model(spark, labeled, lanes, as_of=as_of)
     impute.save_flow_model(model, model_dir)
     return model
 
@@ -296,3 +297,13 @@ SELECT zone_id, reading_date, minute_of_day, count(*) AS n_readings,
        stddev_pop(flow) FILTER (WHERE flow >= 0) AS stddev_flow
 FROM labeled GROUP BY zone_id, reading_date, minute_of_day
 """
+
+
+def run_ingest_readings(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Write the typed readings table and the quarantined rows with their reason."""
+    readings, lanes = _inputs(spark, input_dir)
+    parsed = quality.parse_readings(readings, lanes)
+    (quality.quarantined_readings(parsed).select(*readings.columns, "problem")
+     .write.mode("overwrite").parquet(f"{output_dir}/quarantine"))
+    (quality.usable_readings(parsed).select(*quality.INGEST_COLUMNS)
+     .write.mode("overwrite").partitionBy("reading_date").parquet(f"{output_dir}/readings"))

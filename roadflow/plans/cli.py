@@ -1,5 +1,9 @@
 """Command-line entry points for the batch and streaming jobs.
 
+    python -m roadflow ingest-readings --input DATA --output OUT
+    python -m roadflow ingest-events --input DATA --output OUT
+    python -m roadflow ingest-map --input DATA --output OUT
+    python -m roadflow export-box-series --input DATA --output OUT
     python -m roadflow clean-zone --input DATA --output OUT
     python -m roadflow clean-neighbors --labeled OUT/labeled --neighbors FILE --output OUT2
     python -m roadflow build-neighbors --input DATA --output FILE
@@ -21,6 +25,7 @@ session's master, memory and ``spark.checkpoint.dir`` come from spark-submit.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from roadflow.session import build_session
 
@@ -35,10 +40,15 @@ def _parser() -> argparse.ArgumentParser:
             sp.add_argument(f"--{a}", required=True)
         return sp
 
+    job("ingest-readings", "input", "output")
+    job("ingest-events", "input", "output")
+    job("ingest-map", "input", "output")
+    job("export-box-series", "input", "output")
     job("clean-zone", "input", "output")
     job("clean-neighbors", "labeled", "neighbors", "output")
     job("build-neighbors", "input", "output")
-    job("train-flow-model", "labeled", "lanes", "output")
+    t = job("train-flow-model", "labeled", "lanes", "output")
+    t.add_argument("--as-of", default=None, help="as-of time for the time feature, ISO format")
     job("impute", "labeled", "lanes", "model", "output")
     job("clean-and-impute", "input", "output")
     job("forecast-boxes", "input", "output")
@@ -59,14 +69,23 @@ def main(argv=None) -> None:
     from roadflow.plans import cleaning, events, roads, upsert, zones
     from roadflow.sources import schemas, tables
 
-    if args.job == "clean-zone":
+    if args.job == "ingest-readings":
+        cleaning.run_ingest_readings(spark, args.input, args.output)
+    elif args.job == "ingest-events":
+        events.run_ingest_traffic_events(spark, args.input, args.output)
+    elif args.job == "ingest-map":
+        roads.run_ingest_map_extract(spark, args.input, args.output)
+    elif args.job == "export-box-series":
+        events.run_export_box_series(spark, args.input, args.output)
+    elif args.job == "clean-zone":
         cleaning.run_clean_zone_readings(spark, args.input, args.output)
     elif args.job == "clean-neighbors":
         cleaning.run_clean_neighbor_readings(spark, args.labeled, args.neighbors, args.output)
     elif args.job == "build-neighbors":
         zones.run_build_zone_neighbors(spark, args.input, args.output)
     elif args.job == "train-flow-model":
-        model = cleaning.run_train_flow_model(spark, args.labeled, args.lanes, args.output)
+        as_of = dt.datetime.fromisoformat(args.as_of) if args.as_of else None
+        model = cleaning.run_train_flow_model(spark, args.labeled, args.lanes, args.output, as_of)
         row = model.first()
         print(f"training mean squared error (scaled): {row['train_mse']} over {row['n_train']} rows")
     elif args.job == "impute":

@@ -9,6 +9,7 @@ from roadflow import BOX_COLS, EVENT_TYPES
 from roadflow.functions.boxes import box_key
 from roadflow.operators import events as E
 from roadflow.operators import forecast as FC
+from roadflow.session import run_folder
 from roadflow.sources import tables, textfiles
 
 # Column order of the legacy forecast lines (the order the types were first
@@ -45,9 +46,12 @@ def box_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_box_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The box history split into (date, count) series per box and type."""
+    """The box history split into (date, count) series per box and type,
+    written by type and read back."""
     series = FC.box_series(tables.read_box_history(spark, data_dir))
-    return series.select("event_type", *BOX_COLS, "date", "event_count")
+    path = run_folder(spark, "box-series")
+    write_box_series(series.select("event_type", *BOX_COLS, "date", "event_count"), path)
+    return spark.read.parquet(path).select("event_type", *BOX_COLS, "date", "event_count")
 
 
 def write_box_series(series: DataFrame, path: str) -> None:
@@ -147,6 +151,19 @@ def run_box_event_counts(spark: SparkSession, input_dir: str, output_dir: str) -
     box_event_counts(spark, input_dir).write.mode("overwrite").parquet(output_dir)
 
 
+def run_ingest_traffic_events(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Write the typed events table and the quarantined events with their reason."""
+    raw = tables.read_traffic_events(spark, input_dir)
+    E.quarantined_events(raw).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    (E.valid_events(raw).write.mode("overwrite").partitionBy("event_month")
+     .parquet(f"{output_dir}/events"))
+
+
+def run_export_box_series(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    series = FC.box_series(tables.read_box_history(spark, input_dir))
+    write_box_series(series.select("event_type", *BOX_COLS, "date", "event_count"), output_dir)
+
+
 # DuckDB statements over the views named after the input tables.
 EVENT_MONTHLY_TOTALS_SQL = """
 WITH ev AS (

@@ -9,6 +9,7 @@ from roadflow import BOX_COLS, EVENT_TYPES
 from roadflow.functions.geodesic import METERS_PER_MILE, destination
 from roadflow.operators import events as E
 from roadflow.operators import roads as RD
+from roadflow.session import materialize
 from roadflow.sources import tables
 
 
@@ -135,7 +136,7 @@ def _sum_per_trial(spark: SparkSession, data_dir: str, scored: DataFrame) -> Dat
 
 
 def segment_models(spark: SparkSession, data_dir: str):
-    training = _segment_training(spark, data_dir).filter(F.col("lanes").isNotNull()).cache()
+    training = materialize(_segment_training(spark, data_dir).filter(F.col("lanes").isNotNull()))
     terms = RD.quadratic_terms()
     return training, terms, RD.fit_per_type(training, terms)
 
@@ -151,7 +152,7 @@ def forecast_segment_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_segment_events_gp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same per-box sums with a sparse Gaussian-process model per type."""
-    training = _segment_training(spark, data_dir).filter(F.col("lanes").isNotNull()).cache()
+    training = materialize(_segment_training(spark, data_dir).filter(F.col("lanes").isNotNull()))
     z, scales, weights = RD.fit_sparse_gp(training)
     phi = RD.rbf_features(z, scales, 1.0)
     scored = _trial_segments(spark, data_dir, training).withColumn(
@@ -159,6 +160,14 @@ def forecast_segment_events_gp(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sum_per_trial(spark, data_dir, scored)
 
 
+def run_ingest_map_extract(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Write the way-node table with node locations, and the nodes and ways tables."""
+    ways, positions = _map(spark, input_dir)
+    positions.write.mode("overwrite").parquet(f"{output_dir}/way_nodes")
+    tables.read_map_nodes(spark, input_dir).write.mode("overwrite").parquet(f"{output_dir}/nodes")
+    ways.write.mode("overwrite").parquet(f"{output_dir}/ways")
+
+
 def run_box_road_counts(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     box_road_counts(spark, input_dir).write.mode("overwrite").parquet(output_dir)
 
