@@ -140,18 +140,22 @@ def forecast_knn(series: DataFrame, points: DataFrame, k: int = 3) -> DataFrame:
 
 
 def svr_fit(x: np.ndarray, y: np.ndarray, c: float = 1.0, epsilon: float = 0.2,
-            gamma: float = 0.5, tol: float = 1e-9, max_iter: int | None = None):
+            gamma: float = 0.5, tol: float = 1e-9, max_iter: int | None = None,
+            weights: np.ndarray | None = None):
     """Epsilon-SVR with an RBF kernel, solved by SMO.
 
     Dual in 2n variables (alpha, alpha*): minimize
-    ``1/2 a^T Q a + p^T a`` s.t. ``s^T a = 0``, ``0 <= a <= C`` with
+    ``1/2 a^T Q a + p^T a`` s.t. ``s^T a = 0``, ``0 <= a <= C_i`` with
     ``s = (1..1, -1..-1)``, working-set selection by second-order gain
-    (Fan, Chen and Lin, 2005). The intercept is the mean over free variables,
-    or the midpoint of its feasible interval when none is free. Returns the
-    dual coefficients ``alpha - alpha*`` and the offset ``rho``; the model is
-    ``f(x) = sum_i coef_i k(x_i, x) - rho``.
+    (Fan, Chen and Lin, 2005). ``weights`` gives each point a multiplicity:
+    m identical points have the same optimum as one point with bound m * C,
+    so repeated rows need not be expanded. The intercept is the mean over
+    free variables, or the midpoint of its feasible interval when none is
+    free. Returns the dual coefficients ``alpha - alpha*`` and the offset
+    ``rho``; the model is ``f(x) = sum_i coef_i k(x_i, x) - rho``.
     """
     n = len(y)
+    m = np.ones(n) if weights is None else np.asarray(weights, dtype=float)
     sq = ((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2)
     kern = np.exp(-gamma * sq)
     s = np.concatenate([np.ones(n), -np.ones(n)])
@@ -160,14 +164,15 @@ def svr_fit(x: np.ndarray, y: np.ndarray, c: float = 1.0, epsilon: float = 0.2,
     q = s[:, None] * s[None, :] * kk
     qd = np.diag(kk).copy()
     p = np.concatenate([epsilon - y, epsilon + y])
+    cap = np.concatenate([c * m, c * m])
     a = np.zeros(2 * n)
     g = p.copy()
     tau = 1e-12
     if max_iter is None:
         max_iter = max(100_000, 200 * 2 * n)
     for _ in range(max_iter):
-        up = ((s > 0) & (a < c)) | ((s < 0) & (a > 0))
-        low = ((s > 0) & (a > 0)) | ((s < 0) & (a < c))
+        up = ((s > 0) & (a < cap)) | ((s < 0) & (a > 0))
+        low = ((s > 0) & (a > 0)) | ((s < 0) & (a < cap))
         if not up.any() or not low.any():
             break
         syg = s * g
@@ -183,7 +188,7 @@ def svr_fit(x: np.ndarray, y: np.ndarray, c: float = 1.0, epsilon: float = 0.2,
         j = int(np.argmin(score))
         if not np.isfinite(score[j]):
             break
-        ai, aj = a[i], a[j]
+        ai, aj, ci, cj = a[i], a[j], cap[i], cap[j]
         if s[i] != s[j]:
             quad_ij = max(qd[i] + qd[j] + 2.0 * q[i, j], tau)
             delta = (-g[i] - g[j]) / quad_ij
@@ -194,35 +199,35 @@ def svr_fit(x: np.ndarray, y: np.ndarray, c: float = 1.0, epsilon: float = 0.2,
                     nj, ni = 0.0, diff
             elif ni < 0:
                 ni, nj = 0.0, -diff
-            if diff > 0:
-                if ni > c:
-                    ni, nj = c, c - diff
-            elif nj > c:
-                nj, ni = c, c + diff
+            if diff > ci - cj:
+                if ni > ci:
+                    ni, nj = ci, ci - diff
+            elif nj > cj:
+                nj, ni = cj, cj + diff
         else:
             quad_ij = max(qd[i] + qd[j] - 2.0 * q[i, j], tau)
             delta = (g[i] - g[j]) / quad_ij
             total = ai + aj
             ni, nj = ai - delta, aj + delta
-            if total > c:
-                if ni > c:
-                    ni, nj = c, total - c
+            if total > ci:
+                if ni > ci:
+                    ni, nj = ci, total - ci
             elif nj < 0:
                 nj, ni = 0.0, total
-            if total > c:
-                if nj > c:
-                    nj, ni = c, total - c
+            if total > cj:
+                if nj > cj:
+                    nj, ni = cj, total - cj
             elif ni < 0:
                 ni, nj = 0.0, total
         di, dj = ni - ai, nj - aj
         a[i], a[j] = ni, nj
         g += q[:, i] * di + q[:, j] * dj
     syg = s * g
-    free = (a > 0) & (a < c)
+    free = (a > 0) & (a < cap)
     if free.any():
         rho = float(np.mean(syg[free]))
     else:
-        at_upper = a >= c
+        at_upper = a >= cap
         ub_mask = (at_upper & (s < 0)) | (~at_upper & (s > 0))
         lb_mask = (at_upper & (s > 0)) | (~at_upper & (s < 0))
         ub = np.min(syg[ub_mask]) if ub_mask.any() else np.inf
@@ -232,11 +237,12 @@ def svr_fit(x: np.ndarray, y: np.ndarray, c: float = 1.0, epsilon: float = 0.2,
 
 
 def svr_fit_predict(x: np.ndarray, y: np.ndarray, xq: np.ndarray, c: float = 1.0,
-                    epsilon: float = 0.2, gamma: float = 0.5) -> np.ndarray:
+                    epsilon: float = 0.2, gamma: float = 0.5,
+                    weights: np.ndarray | None = None) -> np.ndarray:
     """Fit the SVR on (x, y) and evaluate it at the rows of ``xq``."""
     if len(y) == 0:
         return np.zeros(len(xq))
-    coef, rho = svr_fit(x, y, c=c, epsilon=epsilon, gamma=gamma)
+    coef, rho = svr_fit(x, y, c=c, epsilon=epsilon, gamma=gamma, weights=weights)
     kq = np.exp(-gamma * ((xq[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
     return kq @ coef - rho
 
@@ -247,10 +253,11 @@ def _svr_group(hist: pd.DataFrame, req: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(columns=cols)
     x = hist[["year", "month"]].to_numpy(dtype=float)
     y = hist["event_count"].to_numpy(dtype=float)
+    m = hist["multiplicity"].to_numpy(dtype=float)
     xq = req[["t_year", "t_month"]].to_numpy(dtype=float)
     out = req[POINT_KEYS].copy()
-    out["n_history"] = len(hist)
-    out["prediction"] = svr_fit_predict(x, y, xq)
+    out["n_history"] = int(m.sum())
+    out["prediction"] = svr_fit_predict(x, y, xq, weights=m)
     return out[cols]
 
 
@@ -258,15 +265,21 @@ def forecast_svr(series: DataFrame, points: DataFrame) -> DataFrame:
     """SVR prediction at each point whose series is non-empty.
 
     Both sides are grouped by series (box and type); a group holds one
-    monthly series and its distinct request points, so its size is bounded
-    by the history length however many requests repeat a box.
+    monthly series' distinct points and its distinct request points, so its
+    size is bounded by the history length however many requests or repeated
+    rows a box has.
     """
     spark = series.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # An explicit partition count keeps adaptive execution from folding the
     # (small) series table into one task: each series is solved in Python,
     # so the work must stay spread over the configured partitions.
-    hist = (series.select(*SERIES_KEYS, "year", "month", F.col("event_count").cast("double"))
+    # Repeated (month, count) rows of a series are merged into one point with
+    # a multiplicity before the shuffle, so a series' group holds its distinct
+    # points however often rows repeat.
+    hist = (series.groupBy(*SERIES_KEYS, "year", "month", F.col("event_count").cast("double")
+                           .alias("event_count"))
+            .agg(F.count(F.lit(1)).alias("multiplicity"))
             .repartition(parts, *SERIES_KEYS))
     pts = distinct_points(points).repartition(parts, *SERIES_KEYS)
     return (hist.groupBy(*SERIES_KEYS).cogroup(pts.groupBy(*SERIES_KEYS))

@@ -115,3 +115,14 @@ def test_backtest_uses_assigned_methods(spark, sf001):
     assert rows == {t: m for t, m in FC.METHOD_BY_TYPE.items() if t in rows}
     cmp = events.forecast_method_comparison(spark, sf001)
     assert cmp.filter("best").groupBy("event_type").count().filter("count != 1").count() == 0
+
+
+def test_svr_repeated_points_equal_multiplicity():
+    rng = np.random.default_rng(4)
+    x = np.column_stack([rng.integers(2012, 2017, 25), rng.integers(1, 13, 25)]).astype(float)
+    y = rng.integers(0, 15, 25).astype(float)
+    reps = rng.integers(1, 4, 25)
+    xq = np.array([[2017.0, 1.0], [2016.0, 6.0], [2013.0, 12.0]])
+    expanded = FC.svr_fit_predict(np.repeat(x, reps, axis=0), np.repeat(y, reps), xq)
+    merged = FC.svr_fit_predict(x, y, xq, weights=reps)
+    assert np.allclose(expanded, merged, atol=1e-6)
