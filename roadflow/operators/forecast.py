@@ -121,19 +121,31 @@ def forecast_linear(series: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def forecast_knn(series: DataFrame, points: DataFrame, k: int = 3) -> DataFrame:
-    """Mean count of the k nearest series rows, for series with at least k rows."""
-    sizes = series.groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("n_history"))
+    """Mean count of the k nearest series rows, for series with at least k rows.
+
+    Repeated (month, count) rows are merged into one candidate with a
+    multiplicity first; candidates are ranked per point by distance and the
+    tie-break order, and the first k units of multiplicity are averaged, so
+    a point's window holds distinct candidates however often rows repeat.
+    """
+    merged = (series.groupBy(*SERIES_KEYS, "year", "month", "event_count")
+              .agg(F.count(F.lit(1)).alias("mult")))
+    sizes = merged.groupBy(*SERIES_KEYS).agg(F.sum("mult").alias("n_history"))
     eligible = sizes.filter(F.col("n_history") >= k)
     pts = distinct_points(points).join(eligible, SERIES_KEYS)
-    cand = pts.join(series.select(*SERIES_KEYS, "year", "month", "event_count"), SERIES_KEYS)
+    cand = pts.join(merged, SERIES_KEYS)
     dist = ((F.col("year") - F.col("t_year")).cast("long") ** 2
             + (F.col("month") - F.col("t_month")).cast("long") ** 2)
-    w = Window.partitionBy(*POINT_KEYS).orderBy(
+    order = Window.partitionBy(*POINT_KEYS).orderBy(
         dist.asc(), F.col("year").desc(), F.col("month").desc(), F.col("event_count").desc())
-    nearest = cand.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k)
-    return nearest.groupBy(*POINT_KEYS, "n_history").agg(
-        F.avg(F.col("event_count").cast("double")).alias("prediction")).select(
-        *POINT_KEYS, "n_history", "prediction")
+    before = F.coalesce(F.sum("mult").over(order.rowsBetween(Window.unboundedPreceding, -1)),
+                        F.lit(0))
+    taken = (cand.withColumn("_take", F.greatest(F.least(F.col("mult"), F.lit(k) - before),
+                                                 F.lit(0)))
+             .filter(F.col("_take") > 0))
+    return taken.groupBy(*POINT_KEYS, "n_history").agg(
+        (F.sum(F.col("event_count").cast("double") * F.col("_take")) / F.lit(float(k)))
+        .alias("prediction")).select(*POINT_KEYS, "n_history", "prediction")
 
 
 # --------------------------------------------------------------------- svr

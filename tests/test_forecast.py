@@ -126,3 +126,12 @@ def test_svr_repeated_points_equal_multiplicity():
     expanded = FC.svr_fit_predict(np.repeat(x, reps, axis=0), np.repeat(y, reps), xq)
     merged = FC.svr_fit_predict(x, y, xq, weights=reps)
     assert np.allclose(expanded, merged, atol=1e-6)
+
+
+def test_knn_counts_repeated_rows(spark):
+    # Three copies of the nearest month fill all three places.
+    pts = [(2012, 1, 5), (2012, 1, 5), (2012, 1, 5), (2013, 1, 1), (2012, 2, 9)]
+    assert abs(predict(spark, "knn", pts, dt.date(2012, 1, 1)) - 5.0) < 1e-9
+    # Two copies, then the later year wins the tie at distance one.
+    pts = [(2012, 6, 4), (2012, 6, 4), (2011, 6, 1), (2013, 6, 7)]
+    assert abs(predict(spark, "knn", pts, dt.date(2012, 6, 1)) - 5.0) < 1e-9
