@@ -168,8 +168,7 @@ def svr_fit(x: np.ndarray, y: np.ndarray, c: float = 1.0, epsilon: float = 0.2,
     """
     n = len(y)
     m = np.ones(n) if weights is None else np.asarray(weights, dtype=float)
-    sq = ((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2)
-    kern = np.exp(-gamma * sq)
+    kern = np.exp(-gamma * ((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
     s = np.concatenate([np.ones(n), -np.ones(n)])
     idx = np.concatenate([np.arange(n), np.arange(n)])
     kk = kern[np.ix_(idx, idx)]
@@ -180,25 +179,28 @@ def svr_fit(x: np.ndarray, y: np.ndarray, c: float = 1.0, epsilon: float = 0.2,
     a = np.zeros(2 * n)
     g = p.copy()
     tau = 1e-12
+    pos = s > 0
+    # Index sets of the working-set rule, kept up to date as two entries change:
+    # "up" may increase s_t * a_t, "low" may decrease it. At a = 0 they are the
+    # alpha and the alpha* halves.
+    up = pos.copy()
+    low = ~pos
+    ninf = np.full(2 * n, -np.inf)
+    pinf = np.full(2 * n, np.inf)
     if max_iter is None:
-        max_iter = max(100_000, 200 * 2 * n)
+        max_iter = max(100_000, 400 * n)
     for _ in range(max_iter):
-        up = ((s > 0) & (a < cap)) | ((s < 0) & (a > 0))
-        low = ((s > 0) & (a > 0)) | ((s < 0) & (a < cap))
-        if not up.any() or not low.any():
-            break
         syg = s * g
-        i = int(np.argmax(np.where(up, -syg, -np.inf)))
+        i = int(np.argmax(np.where(up, -syg, ninf)))
         gmax = -syg[i]
-        gmax2 = np.max(np.where(low, syg, -np.inf))
-        if gmax + gmax2 < tol:
+        if gmax + np.where(low, syg, ninf).max() < tol:
             break
         grad_diff = gmax + syg
         quad = qd[i] + qd - 2.0 * kk[i]
-        quad = np.where(quad > 0, quad, tau)
-        score = np.where(low & (grad_diff > 0), -(grad_diff ** 2) / quad, np.inf)
+        np.maximum(quad, tau, out=quad)
+        score = np.where(low & (grad_diff > 0), -(grad_diff * grad_diff) / quad, pinf)
         j = int(np.argmin(score))
-        if not np.isfinite(score[j]):
+        if score[j] == np.inf:
             break
         ai, aj, ci, cj = a[i], a[j], cap[i], cap[j]
         if s[i] != s[j]:
@@ -234,14 +236,19 @@ def svr_fit(x: np.ndarray, y: np.ndarray, c: float = 1.0, epsilon: float = 0.2,
         di, dj = ni - ai, nj - aj
         a[i], a[j] = ni, nj
         g += q[:, i] * di + q[:, j] * dj
+        for t in (i, j):
+            if pos[t]:
+                up[t], low[t] = a[t] < cap[t], a[t] > 0
+            else:
+                up[t], low[t] = a[t] > 0, a[t] < cap[t]
     syg = s * g
     free = (a > 0) & (a < cap)
     if free.any():
         rho = float(np.mean(syg[free]))
     else:
         at_upper = a >= cap
-        ub_mask = (at_upper & (s < 0)) | (~at_upper & (s > 0))
-        lb_mask = (at_upper & (s > 0)) | (~at_upper & (s < 0))
+        ub_mask = (at_upper & ~pos) | (~at_upper & pos)
+        lb_mask = (at_upper & pos) | (~at_upper & ~pos)
         ub = np.min(syg[ub_mask]) if ub_mask.any() else np.inf
         lb = np.max(syg[lb_mask]) if lb_mask.any() else -np.inf
         rho = float((ub + lb) / 2)
