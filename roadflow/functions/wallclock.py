@@ -60,16 +60,6 @@ def measurement_instant_seconds(local_epoch: Column, offset_hours: Column) -> Co
     return local_epoch - offset_hours.cast("long") * 3600
 
 
-def minute_bucket(minute_of_day: Column, minutes: int = 1) -> Column:
-    """Bucket of the minute of day, ``minutes`` wide."""
-    return (minute_of_day / F.lit(minutes)).cast("int") if minutes == 1 else F.floor(
-        minute_of_day / F.lit(minutes)).cast("int")
-
-
 def epoch_seconds_of_date(d: Column) -> Column:
     """Seconds from 1970-01-01 00:00 UTC to midnight UTC of a date."""
     return F.unix_date(d).cast("long") * 86400
-
-
-def month_start(d: Column) -> Column:
-    return F.trunc(d, "month")

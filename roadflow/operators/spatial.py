@@ -37,12 +37,13 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, lat: str = "latitude",
 
     ``boxes`` must have ``lat1, long1, lat2, long2``; the result carries every
     column of both sides. A box is expanded to the grid cells it covers and a
-    point keyed by its one cell.
+    point keyed by its one cell. Boxes spanning 180 degrees of longitude or
+    more (crossing the antimeridian) are not supported and match nothing.
     """
     keyed_points = (points.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull())
                     .withColumn("_cy", cell_of(F.col(lat), cell_deg))
                     .withColumn("_cx", cell_of(F.col(lon), cell_deg)))
-    keyed_boxes = (boxes
+    keyed_boxes = (antimeridian_safe(boxes)
                    .withColumn("_cy", F.explode(cells_between(B.south(), B.north(), cell_deg)))
                    .withColumn("_cx", F.explode(cells_between(B.west(), B.east(), cell_deg))))
     return (keyed_points.join(keyed_boxes, ["_cy", "_cx"])
@@ -90,11 +91,7 @@ def pairs_within(probes: DataFrame, targets: DataFrame, radius_m: float,
     return with_d.filter(inside)
 
 
-def degrees_for_miles(miles: float) -> float:
-    return miles * 1609.344 / _MIN_M_PER_DEG_LAT
-
-
 def antimeridian_safe(boxes: DataFrame) -> DataFrame:
-    """Boxes whose longitudes do not wrap around +-180 degrees."""
+    """Boxes narrower than 180 degrees of longitude (not wrapping around +-180)."""
     return boxes.filter(F.abs(F.col("long1") - F.col("long2")) < 180)
 
