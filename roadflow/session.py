@@ -28,6 +28,9 @@ def build_session(app_name: str = "roadflow", master: str | None = None,
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Checkpoint files of frames that are no longer referenced are removed
+        # by Spark's cleaner, so long-running sessions do not accumulate them.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if master:
         builder = builder.master(master)
