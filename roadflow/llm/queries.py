@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadflow.llm.bpe import decode_documents, encode_documents
 from roadflow.llm.decontaminate import contained_items
+from roadflow.llm.html_text import extract_main_text
 from roadflow.llm.licenses import find_licenses
 from roadflow.llm.pii import find_pii
 from roadflow.llm.quality import score_quality, train_quality_model
@@ -80,6 +81,12 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), 512)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    texts = extract_main_text(table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that documents consist of or carry as a notice."""
     return find_licenses(table(spark, data_dir, "documents"))
