@@ -18,6 +18,7 @@ from roadflow.llm.html_text import extract_main_text
 from roadflow.llm.licenses import find_licenses
 from roadflow.llm.pii import find_pii
 from roadflow.llm.quality import score_quality, train_quality_model
+from roadflow.llm.repeats import remove_repeats
 from roadflow.llm.simhash import near_duplicate_groups
 from roadflow.llm.token_counts import count_tokens
 from roadflow.llm.topk import top_k_inner_product
@@ -87,6 +88,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that repeat 50-byte strings of earlier ones, and a digest of what is left."""
+    cleaned = remove_repeats(table(spark, data_dir, "documents"), 50)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that documents consist of or carry as a notice."""
     return find_licenses(table(spark, data_dir, "documents"))
