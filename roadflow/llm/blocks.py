@@ -78,7 +78,7 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, ends, np.searchsorted(offsets, starts, "right") - 1
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(n, _BASE, np.uint64), np.full(n, _INVERSE, np.uint64)
     up[0] = down[0] = 1
@@ -92,8 +92,8 @@ class Rolling:
     """
 
     def __init__(self, data: np.ndarray) -> None:
-        size = max(BLOCK_BYTES + 1, len(data) + 1)
-        up, self._down = _powers(1 << (size - 1).bit_length())
+        up, self._down = _powers(max(BLOCK_BYTES, 1 << len(data).bit_length()))
+        self._down = self._down[:len(data) + 1]
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=self._sums[1:])
 
@@ -101,11 +101,9 @@ class Rolling:
         return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
 
     def windows(self, width: int) -> np.ndarray:
-        """The hash of every substring of ``width`` bytes, by its start."""
-        n = len(self._sums) - width
-        if n <= 0:
-            return np.zeros(0, np.uint64)
-        return mix((self._sums[width:] - self._sums[:n]) * self._down[:n])
+        """A hash of every substring of ``width`` bytes, by its start; only its upper bits are well spread."""
+        n = max(0, len(self._sums) - width)
+        return (self._sums[width:] - self._sums[:n]) * self._down[:n]
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -27,10 +27,12 @@ from pyspark.sql import functions as F
 from roadflow.llm.blocks import Rolling, blocks, mix
 from roadflow.llm.suffixes import equal_prefixes, leading_words, suffix_order
 
-#: Bytes of the substrings whose hashes name the shards.
-ANCHOR = 20
-#: Bytes of text for each shard, and bytes of pieces that are sorted at a time.
-SHARD_BYTES, SORT_BYTES = 8 << 20, 1 << 20
+#: Bytes of the substrings whose hashes name the shards, and bytes of these hashes that travel.
+ANCHOR, HASH_BYTES = 16, 5
+#: Bytes of text for each shard, of texts whose equal pieces are combined, and of pieces that are sorted at a time.
+SHARD_BYTES, COMBINED_BYTES, SORT_BYTES = 16 << 20, 4 << 20, 1 << 19
+#: Bytes of text that are cut at a time: few enough for the arrays to stay in a processor's cache.
+_CUT_BYTES = 1 << 17
 #: Stands for a missing document id, which counts as the largest.
 _NO_ID = np.iinfo(np.int64).max
 _HIGH = np.uint64(0xFFFFFFFF00000000)
@@ -39,20 +41,36 @@ _TAG_BIT = 40
 
 
 class Pieces(NamedTuple):
-    """Stretches of text whose strings share a minimizer: row, start and end in the block, hash of the minimizer."""
+    """Stretches of text whose strings share a minimizer.
+
+    Row, start and end in the block, the minimizer's hash, and one of the whole piece.
+    """
 
     rows: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     hashes: np.ndarray
+    wholes: np.ndarray
 
 
 def cut_pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> Pieces:
     """Cut a block of texts at the strings where the minimizer changes."""
+    found, first = [], 0
+    while first < len(offsets) - 1:
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _CUT_BYTES, "right")) - 1)
+        base = offsets[first]
+        part = _cut(data[base:offsets[last]], offsets[first:last + 1] - base, length)
+        found.append(Pieces(part.rows + first, part.starts + base, part.ends + base, *part[3:]))
+        first = last
+    return Pieces(*(np.concatenate(x) for x in zip(*found, strict=True)))
+
+
+def _cut(data: np.ndarray, offsets: np.ndarray, length: int) -> Pieces:
     n = len(data) - length + 1
     if n <= 0:
-        return Pieces(*(np.zeros(0, np.int64),) * 3, np.zeros(0, np.uint64))
-    anchors = Rolling(data).windows(ANCHOR)
+        return Pieces(*(np.zeros(0, np.int64),) * 3, *(np.zeros(0, np.uint64),) * 2)
+    rolling = Rolling(data)
+    anchors = rolling.windows(ANCHOR)
     # The upper half of the hash decides, then the place; the lower half carries the place.
     least = (anchors & _HIGH) | np.arange(len(anchors), dtype=np.uint64)
     width, span = length - ANCHOR + 1, 1
@@ -63,15 +81,30 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> Pieces:
         least = np.minimum(least[:len(least) - (width - span)], least[width - span:])
     place = (least & ~_HIGH).astype(np.int64)
     # Strings that would cross into the next text don't count.
-    crossing = np.zeros(len(data) + 1, np.int64)
+    crossing = np.zeros(len(data) + 1, np.int32)
     np.add.at(crossing, np.maximum(offsets[:-1], offsets[1:] - length + 1), 1)
     np.add.at(crossing, offsets[1:], -1)
     whole = np.cumsum(crossing)[:n] == 0
-    first = whole & np.append(True, (place[1:] != place[:-1]) | ~whole[:-1])
-    last = whole & np.append((place[1:] != place[:-1]) | ~whole[1:], True)
-    starts = np.flatnonzero(first)
-    return Pieces(np.searchsorted(offsets, starts, "right") - 1, starts, np.flatnonzero(last) + length,
-                  anchors[place[starts]])
+    turns = place[1:] != place[:-1]
+    starts = np.flatnonzero(whole & np.append(True, turns | ~whole[:-1]))
+    ends = np.flatnonzero(whole & np.append(turns | ~whole[1:], True)) + length
+    hashes = mix(anchors[place[starts]]) & np.uint64((1 << 8 * HASH_BYTES) - 1)
+    return Pieces(np.searchsorted(offsets, starts, "right") - 1, starts, ends, hashes,
+                  rolling.spans(starts, ends) ^ mix((ends - starts).astype(np.uint64)))
+
+
+def _pack(numbers: np.ndarray, width: int = 8) -> bytes:
+    """The low bytes of 64-bit numbers, all lowest ones first: equal bytes stand together and compress well."""
+    return numbers.astype(np.int64).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _unpack(packed: list[bytes], width: int = 8) -> np.ndarray:
+    parts = [np.zeros(0, np.int64)]
+    for blob in packed:
+        octets = np.zeros((len(blob) // width, 8), np.uint8)
+        octets[:, :width] = np.frombuffer(blob, np.uint8).reshape(width, -1).T
+        parts.append(octets.view(np.int64).ravel())
+    return np.concatenate(parts)
 
 
 def _by_key(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -111,26 +144,25 @@ def _shared_minimizers(docs: DataFrame, length: int, shards: int) -> DataFrame:
             chosen, least = _first_of(hashes, owners)
             # Of a minimizer that documents of this batch share, one goes on to
             # the shard, marked; the others are known already.
-            later = np.flatnonzero(owners != least)
+            later, chosen = np.flatnonzero(owners != least), np.sort(chosen)
             shared = np.isin(hashes[chosen], hashes[later])
-            out = [(shard, part, shared[part].tobytes()) for shard, part in _by_key(
-                (hashes[chosen] % np.uint64(shards)).astype(np.int64))]
-            rows = [(shard, hashes[chosen[p]].tobytes(), owners[chosen[p]].tobytes(), s) for shard, p, s in out]
+            rows = [(shard, _pack(hashes[chosen[p]], HASH_BYTES), _pack(owners[chosen[p]]), shared[p].tobytes())
+                    for shard, p in _by_key((hashes[chosen] % np.uint64(shards)).astype(np.int64))]
             if len(later):
-                rows.append((number % shards, hashes[later].tobytes(), owners[later].tobytes(), None))
+                rows.append((number % shards, _pack(hashes[later], HASH_BYTES), _pack(owners[later]), None))
             yield _table(rows, ["shard", "hashes", "ids", "shared"], [pa.int64(), *[pa.binary()] * 3])
 
     def compared(found: pa.Table) -> pa.Table:
-        known = [r for r in found.to_pylist() if r["shared"] is None]
-        open_ = [r for r in found.to_pylist() if r["shared"] is not None]
-        hashes, ids, shared = (np.frombuffer(b"".join(r[c] for r in open_), t)
-                               for c, t in (("hashes", np.uint64), ("ids", np.int64), ("shared", bool)))
+        rows = found.to_pylist()
+        known, new = ([r for r in rows if (r["shared"] is None) == k] for k in (True, False))
+        hashes, ids = _unpack([r["hashes"] for r in new], HASH_BYTES), _unpack([r["ids"] for r in new])
+        shared = np.frombuffer(b"".join(r["shared"] for r in new), bool)
         _, least = _first_of(hashes, ids)
         common = np.isin(hashes, hashes[shared | (ids != least)])
-        hashes = np.concatenate([hashes[common], *(np.frombuffer(r["hashes"], np.uint64) for r in known)])
-        ids = np.concatenate([ids[common], *(np.frombuffer(r["ids"], np.int64) for r in known)])
-        return pa.Table.from_batches([_table([(i, hashes[p].tobytes()) for i, p in _by_key(ids)], ["id", "hashes"],
-                                             [pa.int64(), pa.binary()])])
+        hashes = np.append(hashes[common], _unpack([r["hashes"] for r in known], HASH_BYTES))
+        ids = np.append(ids[common], _unpack([r["ids"] for r in known]))
+        return pa.Table.from_batches([_table([(i, _pack(hashes[p], HASH_BYTES)) for i, p in _by_key(ids)],
+                                             ["id", "hashes"], [pa.int64(), pa.binary()])])
 
     return docs.mapInArrow(local, "shard long, hashes binary, ids binary, shared binary").groupBy("shard").applyInArrow(
         compared, "id long, hashes binary")
@@ -151,8 +183,8 @@ def _repeated_runs(docs: DataFrame, length: int, shards: int) -> DataFrame:
         for number, batch in enumerate(batches):
             ids = _ids(batch.column(0))
             tags = np.asarray(batch.column(2))
-            known = [np.frombuffer(b"".join(x.as_py()), np.uint64) for x in batch.column(3)]
-            for first, data, offsets in blocks(batch.column(1)):
+            known = [_unpack(x.as_py(), HASH_BYTES).view(np.uint64) for x in batch.column(3)]
+            for first, data, offsets in blocks(batch.column(1), COMBINED_BYTES):
                 pieces = cut_pieces(data, offsets, length)
                 rows = np.arange(first, first + len(offsets) - 1)
                 wanted = np.concatenate([known[r] ^ mix(np.array([r], np.uint64)) for r in rows])
@@ -162,10 +194,9 @@ def _repeated_runs(docs: DataFrame, length: int, shards: int) -> DataFrame:
                     continue
                 rows, sizes = pieces.rows + first, pieces.ends - pieces.starts
                 owners, places = ids[rows], pieces.starts - offsets[pieces.rows] + tags[rows]
-                whole = Rolling(data).spans(pieces.starts, pieces.ends) ^ mix(sizes.astype(np.uint64))
                 # Of equal pieces those of the smallest id go on; in the documents
                 # after it every byte of the piece is a repeat.
-                _, least = _first_of(whole, owners)
+                _, least = _first_of(pieces.wholes, owners)
                 chosen, later = np.flatnonzero(owners == least), np.flatnonzero(owners != least)
                 runs = np.stack([places, places + sizes], axis=1)
                 out = [(number % shards, None, None, None, np.int64(i).tobytes(), runs[later[p]].tobytes())
@@ -173,18 +204,19 @@ def _repeated_runs(docs: DataFrame, length: int, shards: int) -> DataFrame:
                 for shard, p in _by_key((pieces.hashes[chosen] % np.uint64(shards)).astype(np.int64)):
                     p = chosen[p]
                     text = b"".join(data[a:b].tobytes() for a, b in zip(pieces.starts[p], pieces.ends[p], strict=True))
-                    out.append((shard, pieces.hashes[p].tobytes(), sizes[p].astype(np.int32).tobytes(), text,
-                                owners[p].tobytes(), places[p].tobytes()))
+                    out.append((shard, _pack(pieces.hashes[p], HASH_BYTES), _pack(sizes[p], 4),
+                                pa.compress(text, "zstd", asbytes=True), _pack(owners[p]), _pack(places[p])))
                 yield _table(out, ["shard", "hashes", "sizes", "text", "ids", "starts"], [pa.int64(), *[pa.binary()] * 5])
 
     def compared(found: pa.Table) -> pa.Table:
         rows = found.to_pylist()
         out = [(int(np.frombuffer(r["ids"], np.int64)[0]), r["starts"]) for r in rows if r["text"] is None]
         rows = [r for r in rows if r["text"] is not None]
-        hashes, sizes, ids, starts = (np.frombuffer(b"".join(r[c] for r in rows), t) for c, t in (
-            ("hashes", np.uint64), ("sizes", np.int32), ("ids", np.int64), ("starts", np.int64)))
-        text = np.frombuffer(b"".join(r["text"] for r in rows), np.uint8)
-        begins = np.cumsum(np.append(0, sizes[:-1]), dtype=np.int64) if len(sizes) else sizes.astype(np.int64)
+        hashes, sizes, ids, starts = (_unpack([r[c] for r in rows], width) for c, width in (
+            ("hashes", HASH_BYTES), ("sizes", 4), ("ids", 8), ("starts", 8)))
+        text = np.frombuffer(b"".join(
+            pa.decompress(r["text"], int(_unpack([r["sizes"]], 4).sum()), "zstd", asbytes=True) for r in rows), np.uint8)
+        begins = np.cumsum(sizes) - sizes
         # Pieces with different minimizers have no string in common, so they may be sorted apart.
         order = np.argsort(hashes, kind="stable")
         part, total = [], 0
@@ -207,7 +239,7 @@ def _repeated_runs(docs: DataFrame, length: int, shards: int) -> DataFrame:
 def _later_copies(text: np.ndarray, part: np.ndarray, begins: np.ndarray, sizes: np.ndarray, ids: np.ndarray,
                   starts: np.ndarray, length: int) -> list[tuple[int, bytes]]:
     """Stretches of some pieces whose strings also stand in a piece of a smaller id."""
-    sizes, ids = sizes[part].astype(np.int64), ids[part]
+    sizes, ids = sizes[part], ids[part]
     # UTF-8 leaves room for a separator: no byte is above 0xF4.
     at = np.cumsum(np.append(0, sizes + 1))
     piece = np.repeat(np.arange(len(part)), sizes + 1)
@@ -241,7 +273,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     A null text counts as empty. A missing ``doc_id`` counts as the largest, and
     rows of one id never remove each other's text. Other columns are ignored.
-    ``length`` must be at least 20.
+    ``length`` must be at least 16.
     """
     if length < ANCHOR:
         raise ValueError(f"length must be at least {ANCHOR}")
@@ -249,7 +281,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     docs = docs.withColumn("tag", F.call_function("shiftleft", F.pmod(F.xxhash64("text"), F.lit(1 << 20)), F.lit(_TAG_BIT)))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(12, -(-size // SHARD_BYTES))
+    shards = max(48, -(-size // SHARD_BYTES))
     shared = _shared_minimizers(docs, length, shards).groupBy("id").agg(F.collect_list("hashes").alias("hashes"))
     runs = _repeated_runs(docs.join(shared, "id").select("id", "text", "tag", "hashes"), length, shards).groupBy("id").agg(
         F.collect_list("runs").alias("runs"))
