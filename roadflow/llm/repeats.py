@@ -132,7 +132,7 @@ def _shared_minimizers(docs: DataFrame, length: int, shards: int) -> DataFrame:
     """``(doc_id, hashes)``: minimizers of each document that another document has too, in several rows."""
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
+        for batch in batches:
             ids, owners, hashes = _ids(batch.column(0)), [], []
             for first, data, offsets in blocks(batch.column(1)):
                 pieces = cut_pieces(data, offsets, length)
@@ -149,7 +149,7 @@ def _shared_minimizers(docs: DataFrame, length: int, shards: int) -> DataFrame:
             rows = [(shard, _pack(hashes[chosen[p]], HASH_BYTES), _pack(owners[chosen[p]]), shared[p].tobytes())
                     for shard, p in _by_key((hashes[chosen] % np.uint64(shards)).astype(np.int64))]
             if len(later):
-                rows.append((number % shards, _pack(hashes[later], HASH_BYTES), _pack(owners[later]), None))
+                rows.append((int(owners[later[0]] % shards), _pack(hashes[later], HASH_BYTES), _pack(owners[later]), None))
             yield _table(rows, ["shard", "hashes", "ids", "shared"], [pa.int64(), *[pa.binary()] * 3])
 
     def compared(found: pa.Table) -> pa.Table:
@@ -180,7 +180,7 @@ def _repeated_runs(docs: DataFrame, length: int, shards: int) -> DataFrame:
     """
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
+        for batch in batches:
             ids = _ids(batch.column(0))
             tags = np.asarray(batch.column(2))
             known = [_unpack(x.as_py(), HASH_BYTES).view(np.uint64) for x in batch.column(3)]
@@ -199,7 +199,7 @@ def _repeated_runs(docs: DataFrame, length: int, shards: int) -> DataFrame:
                 _, least = _first_of(pieces.wholes, owners)
                 chosen, later = np.flatnonzero(owners == least), np.flatnonzero(owners != least)
                 runs = np.stack([places, places + sizes], axis=1)
-                out = [(number % shards, None, None, None, np.int64(i).tobytes(), runs[later[p]].tobytes())
+                out = [(i % shards, None, None, None, np.int64(i).tobytes(), runs[later[p]].tobytes())
                        for i, p in _by_key(owners[later])]
                 for shard, p in _by_key((pieces.hashes[chosen] % np.uint64(shards)).astype(np.int64)):
                     p = chosen[p]
@@ -214,11 +214,19 @@ def _repeated_runs(docs: DataFrame, length: int, shards: int) -> DataFrame:
         rows = [r for r in rows if r["text"] is not None]
         hashes, sizes, ids, starts = (_unpack([r[c] for r in rows], width) for c, width in (
             ("hashes", HASH_BYTES), ("sizes", 4), ("ids", 8), ("starts", 8)))
-        text = np.frombuffer(b"".join(
-            pa.decompress(r["text"], int(_unpack([r["sizes"]], 4).sum()), "zstd", asbytes=True) for r in rows), np.uint8)
-        begins = np.cumsum(sizes) - sizes
+        joined = b"".join(
+            pa.decompress(r["text"], int(_unpack([r["sizes"]], 4).sum()), "zstd", asbytes=True) for r in rows)
+        text, ends = np.frombuffer(joined, np.uint8), np.cumsum(sizes)
+        begins = ends - sizes
+        # As before the exchange, equal pieces need no sorting.
+        wholes = np.fromiter((hash(joined[a:b]) for a, b in zip(begins.tolist(), ends.tolist(), strict=True)),
+                             np.int64, len(sizes))
+        _, least = _first_of(wholes, ids)
+        later, kept = np.flatnonzero(ids != least), np.flatnonzero(ids == least)
+        runs = np.stack([starts, starts + sizes], axis=1)
+        out += [(i, runs[later[p]].tobytes()) for i, p in _by_key(ids[later])]
         # Pieces with different minimizers have no string in common, so they may be sorted apart.
-        order = np.argsort(hashes, kind="stable")
+        order = kept[np.argsort(hashes[kept], kind="stable")]
         part, total = [], 0
         for group in np.split(order, np.flatnonzero(np.diff(hashes[order])) + 1) if len(order) else ():
             if len(group) > 1:
