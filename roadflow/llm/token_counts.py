@@ -70,8 +70,12 @@ class TokenCounter:
         # each line break stands alone.
         return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
 
-    def count(self, texts: list[str]) -> list[int]:
-        """Tokens of each whole text; a string of a special token counts as one."""
+    def measure(self, texts: list[str], limit: int) -> tuple[list[int], list[int]]:
+        """Tokens of each whole text, and letters of its longest prefix within ``limit`` tokens.
+
+        A string of a special token counts as one. White space, numbers and
+        signs are never cut inside a piece; a cut never splits a letter.
+        """
         if len(self._known) > CACHE:
             self._known = {}
         known, specials = self._known, self._rules.specials
@@ -79,25 +83,25 @@ class TokenCounter:
         new = {c: list(map(letters, _PIECES.findall(c))) for c in {c for part in chunks for c in part if c not in known}}
         counts = {p: self._prefixes.of(p)[-1] for p in sorted({p for pieces in new.values() for p in pieces})}
         known.update((c, 1 if c in specials else sum(map(counts.__getitem__, pieces))) for c, pieces in new.items())
-        return [sum(map(known.__getitem__, part)) for part in chunks]
-
-    def fitting(self, text: str, limit: int) -> int:
-        """Letters of the longest prefix of ``text`` that takes at most ``limit`` tokens.
-
-        White space, numbers and signs are never cut inside a piece; a cut never
-        splits a letter or a special token.
-        """
-        specials, at, used = self._rules.pattern_of_specials, 0, 0
-        for i, part in enumerate(specials.split(text) if specials else [text]):
-            for piece in [part] if i % 2 else (m[0] for m in _PIECES.finditer(part)):
-                counts = [0, 1] if i % 2 else self._prefixes.of(letters(piece))
-                n = counts[-1]
-                if used + n > limit:
-                    if i % 2 or not _ONLY_LETTERS.fullmatch(piece):
-                        return at
+        totals = [sum(map(known.__getitem__, part)) for part in chunks]
+        return totals, [len(t) if n <= limit else self._fitting(part, limit)
+                        for t, n, part in zip(texts, totals, chunks, strict=True)]
+
+    def _fitting(self, chunks: list[str], limit: int) -> int:
+        at = used = 0
+        for chunk in chunks:
+            n = self._known[chunk]
+            if used + n > limit:
+                break
+            used, at = used + n, at + len(chunk)
+        for piece in () if chunk in self._rules.specials else _PIECES.findall(chunk):
+            counts = self._prefixes.of(letters(piece))
+            if used + counts[-1] > limit:
+                if _ONLY_LETTERS.fullmatch(piece):
                     ends = np.cumsum([0, *(len(c.encode()) for c in piece)])
-                    return at + max(k for k, end in enumerate(ends) if used + counts[end] <= limit)
-                used, at = used + n, at + len(piece)
+                    at += max(k for k, end in enumerate(ends) if used + counts[end] <= limit)
+                break
+            used, at = used + counts[-1], at + len(piece)
         return at
 
 
@@ -117,9 +121,8 @@ def count_tokens(docs: DataFrame, rules_path: str, limit: int = 512) -> DataFram
         for batch in batches:
             tokens, fits = [], []
             for texts in text_lists(batch.column(2)):
-                found = counter.count(texts)
-                tokens += found
-                fits += [len(t) if n <= limit else counter.fitting(t, limit) for t, n in zip(texts, found, strict=True)]
+                for out, found in zip((tokens, fits), counter.measure(texts, limit), strict=True):
+                    out += found
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(tokens, pa.int64()),
                  pa.array([n > limit for n in tokens], pa.bool_()), pa.array(fits, pa.int64())],

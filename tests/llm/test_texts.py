@@ -74,7 +74,7 @@ def test_token_counts_of_odd_texts(spark):
     for limit in range(8):
         fits = [n for n in range(len(text) + 1) if len(plain.encode(text[:n], add_special_tokens=False).ids) <= limit
                 and not 28 < n < 41]
-        assert counter.fitting(text, limit) == max(fits)
+        assert counter.measure([text], limit)[1][0] == max(fits)
 
 
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
