@@ -32,7 +32,7 @@ _SPACES = re.compile(SPACE + "+")
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _NEVER = 1 << 60
 #: Entries of the caches that a Python worker keeps.
-CACHE = 300_000
+CACHE = 600_000
 
 
 def _byte_letters() -> dict[int, str]:
