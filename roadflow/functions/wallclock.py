@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 'YYYY-MM-DD HH:MM:SS' followed by a sign and two digits of UTC offset.
-MEASUREMENT_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})([+-]\d{2})$"
+MEASUREMENT_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})([+-]\d{2})\z"
 
 
 def _field(text: Column, pos: int, length: int) -> Column:

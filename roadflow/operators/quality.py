@@ -47,6 +47,11 @@ def _square(c: Column) -> Column:
     return c * c
 
 
+def _flow_square(flow: Column) -> Column:
+    """A flow's square; as a decimal, since the sum of a few very large ones doesn't fit a long."""
+    return (flow.cast("long") * flow.cast("long")).cast("decimal(19,0)")
+
+
 def _scaled_greater(lhs: Column, rhs: Column, k: float) -> Column:
     """``lhs > k**2 * rhs`` on exact decimals, with k taken as a fraction."""
     k2 = Fraction(k).limit_denominator(10**6) ** 2
@@ -120,7 +125,7 @@ def flag_zone_outliers(readings: DataFrame, k: float = 1.0, spread: str = "stdde
     nonneg = flow >= 0
     n = F.count(F.when(nonneg, 1)).over(w)
     s = F.sum(F.when(nonneg, flow.cast("long"))).over(w)
-    q = F.sum(F.when(nonneg, flow.cast("long") * flow.cast("long"))).over(w)
+    q = F.sum(F.when(nonneg, _flow_square(flow))).over(w)
     # One select, so the three aggregates share a single Window operator.
     out = readings.select("*", n.alias("_n"), s.alias("_s"), q.alias("_q"))
     en, ex, es, eq = _exact(F.col("_n")), _exact(flow), _exact(F.col("_s")), _exact(F.col("_q"))
@@ -172,7 +177,7 @@ def zone_minute_stats(labeled: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_readings"),
         F.count(F.when(nonneg, 1)).alias("n_flows"),
         F.sum(F.when(nonneg, flow.cast("long"))).alias("_s"),
-        F.sum(F.when(nonneg, flow.cast("long") * flow.cast("long"))).alias("_q"),
+        F.sum(F.when(nonneg, _flow_square(flow))).alias("_q"),
     )
     n, s, q = F.col("n_flows"), F.col("_s"), F.col("_q")
     numerator = _exact(n) * _exact(q) - _square(_exact(s))  # n * sum_sq_dev, exact
@@ -217,10 +222,10 @@ def neighbor_pool_stats(labeled: DataFrame, edges: DataFrame, donor_lane: int =
                 .groupBy(*ZONE_MINUTE).agg(
                     F.count(F.lit(1)).alias("own_count"),
                     F.sum(flow).alias("own_sum"),
-                    F.sum(flow * flow).alias("own_sq"),
+                    F.sum(_flow_square(flow)).alias("own_sq"),
                     F.count(F.when(donor, 1)).alias("d_n"),
                     F.sum(F.when(donor, flow)).alias("d_s"),
-                    F.sum(F.when(donor, flow * flow)).alias("d_q"),
+                    F.sum(F.when(donor, _flow_square(flow))).alias("d_q"),
                 ))
     sent = per_zone.filter(F.col("d_n") > 0).select(*ZONE_MINUTE, "d_n", "d_s", "d_q")
     received = (sent.join(edges.select("zone_id", "neighbor_id"), "zone_id")
@@ -251,7 +256,7 @@ def neighborhood_flow_stats(labeled: DataFrame, edges: DataFrame) -> DataFrame:
     """Pool size, sum, truncated mean and deviation around it per zone-minute."""
     pool = neighbor_pool_stats(labeled, edges)
     n, s, q = F.col("pool_size"), F.col("pool_sum"), F.col("pool_sq")
-    m = F.floor(s / n).cast("long")
+    m = F.expr("pool_sum div pool_size")
     dev = _truncated_deviation_sum(n, s, q, F.col("truncated_mean"))
     return (pool.filter(n > 0)
             .withColumn("truncated_mean", m)
@@ -276,7 +281,7 @@ def flag_neighbor_outliers(labeled: DataFrame, edges: DataFrame, k: float = 3.0,
     joined = labeled.join(pool, list(ZONE_MINUTE), "left")
     n, s, q, x = F.col("_n"), F.col("_s"), F.col("_q"), F.col("flow")
     if center == "truncated":
-        m = F.floor(s / n).cast("long")
+        m = F.expr("_s div _n")
         lhs = _exact(n) * _square(_exact(x) - _exact(m))
         rhs = _truncated_deviation_sum(n, s, q, m)
     elif center == "exact":

@@ -92,14 +92,14 @@ def nearest_road(points: DataFrame, positions: DataFrame, max_miles: float = 0.2
                  key: str = "event_id") -> DataFrame:
     """The referenced node nearest each point within ``max_miles`` and its way.
 
-    Points are expanded to the grid cells their radius can reach and meet
-    the nodes of those cells only; ties in distance go to the smaller node.
+    Nodes, the smaller side, are expanded to the grid cells that the radius can
+    reach and a point has one cell; ties in distance go to the smaller node.
     Points with no node in range get nulls.
     """
     nodes = referenced_nodes(positions)
     pts = points.select(key, "latitude", "longitude")
-    pairs = pairs_within(pts, nodes, max_miles * METERS_PER_MILE, "latitude", "longitude",
-                         "n_latitude", "n_longitude")
+    pairs = pairs_within(nodes, pts, max_miles * METERS_PER_MILE, "n_latitude", "n_longitude",
+                         "latitude", "longitude")
     best = pairs.groupBy(key).agg(F.min(F.struct("meters", "node_id", "way_id")).alias("_b"))
     return (pts.select(key).join(best, key, "left")
             .select(key, F.col("_b.node_id").alias("node_id"), F.col("_b.way_id").alias("way_id"),

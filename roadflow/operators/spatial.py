@@ -16,18 +16,21 @@ from pyspark.sql import functions as F
 from roadflow.functions import boxes as B
 from roadflow.functions.geodesic import geodesic_meters
 
-# Metres per degree of latitude at the equator, the smallest anywhere, and
-# the spherical metres per degree of longitude on the equator, a lower bound
-# for the ellipsoid's parallels once scaled by cos(latitude).
+# Metres per degree of latitude at the equator, the smallest anywhere, and a
+# radius below that of any point's curvature, so that angles come out too large
+# rather than too small.
 _MIN_M_PER_DEG_LAT = 110_574.0
-_M_PER_DEG_LON_EQ = 111_319.0
+_SMALLEST_RADIUS_M = 6_335_000.0
+# Each coarser grid has cells this many times as wide. A box uses the finest
+# grid on which it spans at most _MOST_CELLS cells in either direction.
+_COARSER, _MOST_CELLS = 16, 64
 
 
-def cell_of(c: Column, cell_deg: float) -> Column:
-    return F.floor(c / F.lit(cell_deg)).cast("long")
+def cell_of(c: Column, cell_deg: float | Column) -> Column:
+    return F.floor(c / (cell_deg if isinstance(cell_deg, Column) else F.lit(cell_deg))).cast("long")
 
 
-def cells_between(lo: Column, hi: Column, cell_deg: float) -> Column:
+def cells_between(lo: Column, hi: Column, cell_deg: float | Column) -> Column:
     return F.sequence(cell_of(lo, cell_deg), cell_of(hi, cell_deg))
 
 
@@ -36,26 +39,32 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, lat: str = "latitude",
     """All (point, box) pairs with the point inside the box, edges included.
 
     ``boxes`` must have ``lat1, long1, lat2, long2``; the result carries every
-    column of both sides. A box is expanded to the grid cells it covers and a
-    point keyed by its one cell. Boxes spanning 180 degrees of longitude or
-    more (crossing the antimeridian) are not supported and match nothing.
+    column of both sides. A box is expanded to the grid cells it covers, on a
+    grid that suits its extent, and a point is keyed by its one cell of each
+    grid in use: one unless some boxes are much larger than others. The box
+    lies between its two longitudes, however far apart they are.
     """
+    span = F.greatest(B.north() - B.south(), B.east() - B.west())
+    sizes = [cell_deg * _COARSER**i for i in range(32) if cell_deg * _COARSER ** (i - 1) < 360]
+    size = F.coalesce(*(F.when(span <= s * _MOST_CELLS, F.lit(s)) for s in sizes), F.lit(sizes[-1]))
+    sized = boxes.withColumn("_cell", F.when(span.isNotNull(), size))
+    used = sorted(r["_cell"] for r in sized.filter("_cell IS NOT NULL").select("_cell").distinct().collect())
     keyed_points = (points.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-                    .withColumn("_cy", cell_of(F.col(lat), cell_deg))
-                    .withColumn("_cx", cell_of(F.col(lon), cell_deg)))
-    keyed_boxes = (antimeridian_safe(boxes)
-                   .withColumn("_cy", F.explode(cells_between(B.south(), B.north(), cell_deg)))
-                   .withColumn("_cx", F.explode(cells_between(B.west(), B.east(), cell_deg))))
-    return (keyed_points.join(keyed_boxes, ["_cy", "_cx"])
+                    .withColumn("_cell", F.explode(F.array(*map(F.lit, used or sizes[:1]))))
+                    .withColumn("_cy", cell_of(F.col(lat), F.col("_cell")))
+                    .withColumn("_cx", cell_of(F.col(lon), F.col("_cell"))))
+    keyed_boxes = (sized.filter("_cell IS NOT NULL")
+                   .withColumn("_cy", F.explode(cells_between(B.south(), B.north(), F.col("_cell"))))
+                   .withColumn("_cx", F.explode(cells_between(B.west(), B.east(), F.col("_cell")))))
+    return (keyed_points.join(keyed_boxes, ["_cell", "_cy", "_cx"])
             .filter(B.contains(F.col(lat), F.col(lon)))
-            .drop("_cy", "_cx"))
+            .drop("_cell", "_cy", "_cx"))
 
 
-def _radius_degrees(lat: Column, radius_m: float):
-    dlat = radius_m / _MIN_M_PER_DEG_LAT * 1.001
-    edge = F.least(F.abs(lat) + F.lit(dlat), F.lit(89.0))
-    dlon = F.lit(radius_m * 1.001) / (F.lit(_M_PER_DEG_LON_EQ) * F.cos(F.radians(edge)))
-    return F.lit(dlat), dlon
+def _columns_of(row: Column, cell_deg: float) -> Column:
+    """Number of cells around the globe in a grid row: fewer toward the poles, one at them."""
+    farthest = F.least(F.greatest(F.abs(row), F.abs(row + 1)) * F.lit(cell_deg), F.lit(90.0))
+    return F.greatest(F.floor(F.cos(F.radians(farthest)) * F.lit(360.0 / cell_deg)), F.lit(1)).cast("long")
 
 
 def pairs_within(probes: DataFrame, targets: DataFrame, radius_m: float,
@@ -64,24 +73,35 @@ def pairs_within(probes: DataFrame, targets: DataFrame, radius_m: float,
                  inclusive: bool = True) -> DataFrame:
     """Pairs of probe and target rows whose geodesic distance is within range.
 
-    Targets get one grid cell; each probe is expanded to the cells that the
-    latitude/longitude rectangle around its radius overlaps, so the exact
-    distance is computed only for nearby candidates. ``keys`` adds equality
-    column pairs ``(probe_col, target_col)`` (for example road and
-    direction). The result has both sides' columns and ``meters``. Column
-    names of the two sides must not clash.
+    Targets get one grid cell; each probe is expanded to the cells that its
+    radius can reach, so the exact distance is computed only for nearby
+    candidates. Rows of the grid wrap around at longitude 180 and have fewer
+    cells toward the poles. ``keys`` adds equality column pairs ``(probe_col,
+    target_col)`` (for example road and direction). The result has both sides'
+    columns and ``meters``. Column names of the two sides must not clash.
     """
     if cell_deg is None:
         cell_deg = max(radius_m / _MIN_M_PER_DEG_LAT, 1e-3)
-    dlat, dlon = _radius_degrees(F.col(probe_lat), radius_m)
-    keyed_probes = (probes.filter(F.col(probe_lat).isNotNull() & F.col(probe_lon).isNotNull())
-                    .withColumn("_cy", F.explode(cells_between(F.col(probe_lat) - dlat,
-                                                               F.col(probe_lat) + dlat, cell_deg)))
-                    .withColumn("_cx", F.explode(cells_between(F.col(probe_lon) - dlon,
-                                                               F.col(probe_lon) + dlon, cell_deg))))
+    lat, lon = F.col(probe_lat), F.col(probe_lon)
+    dlat = radius_m / _MIN_M_PER_DEG_LAT * 1.001
+    # The farthest longitude on a circle around a point; a circle around a pole has them all.
+    reach = F.sin(F.lit(min(radius_m * 1.001 / _SMALLEST_RADIUS_M, 1.57))) / F.cos(F.radians(lat))
+    dlon = F.when(F.abs(lat) + F.lit(2 * dlat) >= 90, F.lit(180.0)).otherwise(
+        F.degrees(F.asin(F.least(reach, F.lit(1.0)))) * F.lit(1.01))
+    count = F.col("_n")
+    first = F.floor((lon - dlon + 180) * count / 360)
+    last = F.least(F.floor((lon + dlon + 180) * count / 360), first + count - 1)
+    keyed_probes = (probes.filter(lat.isNotNull() & lon.isNotNull())
+                    .withColumn("_cy", F.explode(cells_between(lat - F.lit(dlat), lat + F.lit(dlat), cell_deg)))
+                    .withColumn("_n", _columns_of(F.col("_cy"), cell_deg))
+                    .withColumn("_cx", F.explode(F.sequence(first, last)))
+                    .withColumn("_cx", F.pmod("_cx", "_n")).drop("_n"))
+    target_row = F.col("_tcy")
     keyed_targets = (targets.filter(F.col(target_lat).isNotNull() & F.col(target_lon).isNotNull())
                      .withColumn("_tcy", cell_of(F.col(target_lat), cell_deg))
-                     .withColumn("_tcx", cell_of(F.col(target_lon), cell_deg)))
+                     .withColumn("_tcx", F.pmod(
+                         F.floor((F.col(target_lon) + 180) * _columns_of(target_row, cell_deg) / 360),
+                         _columns_of(target_row, cell_deg))))
     cond = [F.col("_cy") == F.col("_tcy"), F.col("_cx") == F.col("_tcx")]
     cond += [F.col(a) == F.col(b) for a, b in keys]
     candidates = keyed_probes.join(keyed_targets, cond).drop("_cy", "_cx", "_tcy", "_tcx")
@@ -89,9 +109,3 @@ def pairs_within(probes: DataFrame, targets: DataFrame, radius_m: float,
     with_d = candidates.withColumn("meters", meters)
     inside = F.col("meters") <= radius_m if inclusive else F.col("meters") < radius_m
     return with_d.filter(inside)
-
-
-def antimeridian_safe(boxes: DataFrame) -> DataFrame:
-    """Boxes narrower than 180 degrees of longitude (not wrapping around +-180)."""
-    return boxes.filter(F.abs(F.col("long1") - F.col("long2")) < 180)
-

@@ -185,7 +185,7 @@ def run_clean_zone_readings(spark: SparkSession, input_dir: str, output_dir: str
     bad.select(*readings.columns, "problem").write.mode("overwrite").parquet(
         f"{output_dir}/quarantine")
     labeled = quality.labeled_zone_readings(readings, lanes)
-    (labeled.select(*LABELS, "lane_number").write.mode("overwrite")
+    (labeled.select(*LABELS, "lane_number", "local_epoch_seconds").write.mode("overwrite")
      .partitionBy("reading_date").parquet(f"{output_dir}/labeled"))
 
 
@@ -194,7 +194,7 @@ def run_clean_neighbor_readings(spark: SparkSession, labeled_dir: str, neighbor_
     """Recheck a labeled table against a neighbor file; write the new labels."""
     labeled = spark.read.parquet(labeled_dir)
     edges = textfiles.read_neighbor_file(spark, neighbor_file)
-    (quality.flag_neighbor_outliers(labeled, edges).select(*LABELS, "lane_number")
+    (quality.flag_neighbor_outliers(labeled, edges).select(*labeled.columns)
      .write.mode("overwrite").partitionBy("reading_date").parquet(output_dir))
 
 
@@ -216,8 +216,9 @@ def run_impute_rejected_flows(spark: SparkSession, labeled_dir: str, lanes_dir:
     lanes = tables.read_lanes(spark, lanes_dir)
     model = impute.load_flow_model(spark, model_dir)
     rejected = labeled.filter(~F.col("is_valid")).select(
-        "reading_id", "lane_id", "zone_id", "flow", "reason")
-    impute.predict_flow(rejected, model, lanes).write.mode("overwrite").parquet(output_dir)
+        "reading_id", "lane_id", "zone_id", "flow", "reason",
+        *(c for c in labeled.columns if c == "local_epoch_seconds"))
+    impute.predict_flow(rejected, model, lanes).drop("local_epoch_seconds").write.mode("overwrite").parquet(output_dir)
 
 
 def run_clean_and_impute(spark: SparkSession, input_dir: str, output_dir: str) -> None:

@@ -55,9 +55,13 @@ def export_box_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_box_series(series: DataFrame, path: str) -> None:
-    """Stored partitioned by event type and ordered by box within each file."""
-    (series.repartition("event_type")
-     .sortWithinPartitions(*BOX_COLS, "date")
+    """Stored partitioned by event type and ordered by box within each file.
+
+    Ranges of boxes spread each type over many tasks. The order begins with the
+    type, as the partitioned write wants it, so that the write keeps it.
+    """
+    (series.repartitionByRange("event_type", *BOX_COLS)
+     .sortWithinPartitions("event_type", *BOX_COLS, "date")
      .write.mode("overwrite").partitionBy("event_type").parquet(path))
 
 

@@ -54,3 +54,30 @@ def test_ingest_jobs(spark, sf001):
     assert typed + bad <= raw and typed == cleaning.ingest_readings(spark, sf001).count()
     assert spark.read.parquet(f"{out}/m/way_nodes").count() > 0
     assert spark.read.parquet(f"{out}/e/events").count() > 0
+
+
+def test_as_of_model_through_the_cli(spark, sf001):
+    out = run_folder(spark, "test-as-of")
+    cli.main(["clean-zone", "--input", sf001, "--output", out])
+    cli.main(["train-flow-model", "--labeled", f"{out}/labeled", "--lanes", sf001, "--output", f"{out}/model",
+              "--as-of", "2016-01-01T00:00:00"])
+    cli.main(["impute", "--labeled", f"{out}/labeled", "--lanes", sf001, "--model", f"{out}/model",
+              "--output", f"{out}/imputed"])
+    rejected = spark.read.parquet(f"{out}/labeled").where("NOT is_valid").count()
+    assert spark.read.parquet(f"{out}/imputed").count() == rejected > 0
+
+
+def test_box_series_files_are_ordered_by_box(spark, sf001):
+    from glob import glob
+    from urllib.parse import urlparse
+
+    import pyarrow.parquet as pq
+
+    from roadflow.plans import events
+
+    files = [urlparse(f).path for f in events.export_box_series(spark, sf001).inputFiles()]
+    assert files and all(glob(f) for f in files)
+    for file in files:
+        table = pq.ParquetFile(file).read().select(["lat1", "long1", "lat2", "long2", "date"])
+        rows = list(zip(*(c.to_pylist() for c in table.columns), strict=True))
+        assert rows == sorted(rows)

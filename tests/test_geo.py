@@ -90,6 +90,33 @@ def test_radius_join_equals_naive_join(spark):
     assert got == {(int(i), int(j)) for i, j in idx}
 
 
+def test_radius_join_across_the_antimeridian_and_at_the_poles(spark):
+    rng = np.random.default_rng(8)
+    spots = [(0.0, 180.0), (64.0, -180.0), (89.95, 20.0), (-89.99, 0.0), (90.0, 0.0), (60.0, 10.0)]
+    lat, lon = (np.repeat([s[i] for s in spots], 40) for i in (0, 1))
+    lat = np.clip(lat + rng.uniform(-0.1, 0.1, 240), -90, 90)
+    lon = lon + rng.uniform(-0.2, 0.2, 240) * np.where(np.abs(lat) > 89, 900, 1)
+    lon = (lon + 180) % 360 - 180
+    a = pd.DataFrame({"aid": np.arange(240), "la": lat, "lo": lon})
+    b = a.rename(columns={"aid": "bid", "la": "lb", "lo": "lob"})
+    got = {(r["aid"], r["bid"]) for r in pairs_within(
+        spark.createDataFrame(a), spark.createDataFrame(b), 9000.0, "la", "lo", "lb", "lob").collect()}
+    d = G.inverse_meters(np.repeat(lat, 240), np.repeat(lon, 240), np.tile(lat, 240), np.tile(lon, 240))
+    want = {(int(i), int(j)) for i, j in np.argwhere(d.reshape(240, 240) <= 9000.0)}
+    assert any(lon[i] * lon[j] < -30_000 for i, j in want)
+    assert got == want
+
+
+def test_boxes_of_very_different_extent(spark):
+    pts = [(i, float(la), float(lo)) for i, (la, lo) in enumerate(itertools.product(range(-90, 91, 15), range(-180, 181, 20)))]
+    boxes = [(-90.0, -100.0, 90.0, 100.0), (10.0, -180.0, 80.0, 180.0), (14.99, 19.99, 15.01, 20.01), (0.0, 0.0, 30.0, 40.0),
+             (0.0, 0.0, 0.0, 0.0)]
+    got = {(r["pid"], r["lat1"], r["long1"], r["lat2"]) for r in points_in_boxes(
+        spark.createDataFrame(pts, "pid long, latitude double, longitude double"),
+        spark.createDataFrame(boxes, "lat1 double, long1 double, lat2 double, long2 double")).collect()}
+    assert got == {(i, a, b, c) for i, la, lo in pts for a, b, c, d in boxes if a <= la <= c and b <= lo <= d}
+
+
 def test_box_key_text(spark):
     from roadflow.functions.boxes import box_key
     df = spark.createDataFrame([(39.1, 39.0, -77.5, -0.0001)], "lat1 double, long1 double, lat2 double, long2 double")

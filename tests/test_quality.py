@@ -169,3 +169,16 @@ def test_sum_squares_law_on_tables(spark, sf001):
     df = cleaning.zone_outliers_sum_squares(spark, sf001)
     assert df.filter(F.col("reason") == "zone_outlier").count() == 0
     assert df.filter(~F.col("is_valid") != (F.col("flow") < 0)).count() == 0
+
+
+def test_sums_of_very_large_flows(spark):
+    rows = [(i, 1, "2015-10-19", 5, 2_147_483_647) for i in range(4)] + [(9, 1, "2015-10-19", 5, 0)]
+    readings = spark.createDataFrame(rows, "reading_id long, zone_id long, reading_date string, minute_of_day int, flow int")
+    got = {r.reading_id: r.is_valid for r in quality.flag_zone_outliers(readings).collect()}
+    assert got == {0: True, 1: True, 2: True, 3: True, 9: False}
+
+
+def test_a_trailing_line_break_is_not_a_time(spark):
+    from roadflow.functions.wallclock import with_wall_clock
+    rows = spark.createDataFrame([("2015-10-19 07:05:08-04",), ("2015-10-19 07:05:08-04\n",)], "measurement_start string")
+    assert [r.measured_local is None for r in with_wall_clock(rows).collect()] == [False, True]
