@@ -58,11 +58,15 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         licenses = licenses.unionByName(known.select("license", "text"))
     form = canonical(F.col("text"))
     digests = licenses.where(F.length(form) > 0).select("license", F.sha2(form, 256).alias("digest")).distinct()
+    if known is None:
+        digests = F.broadcast(digests)  # a few dozen built-in rows
     text = F.col("text").cast("string")
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(x) > 0)
     parts = docs.where("text IS NOT NULL").select("doc_id", F.explode(F.concat(
         F.array(F.struct(F.lit(True).alias("whole"), text.alias("text"))),
         F.transform(lines, lambda x: F.struct(F.lit(False).alias("whole"), x.alias("text"))))).alias("part"))
-    found = parts.select("doc_id", "part.whole", F.sha2(canonical(F.col("part.text")), 256).alias("digest"))
+    # Never null, so that the join needs no check that would compute it twice.
+    digest = F.coalesce(F.sha2(canonical(F.col("part.text")), 256), F.lit(""))
+    found = parts.select("doc_id", "part.whole", digest.alias("digest"))
     return found.join(digests, "digest").groupBy("doc_id", "license").agg(
         F.bool_or("whole").alias("whole_text"), F.count_if(~F.col("whole")).alias("n_lines"))
