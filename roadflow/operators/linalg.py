@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Partial factors are combined in groups of this many before reaching the driver.
-_COMBINE_FANIN = 64
+# Partial factors are combined in this many groups per key before reaching the driver.
+_COMBINE_GROUPS = 64
 
 
 def _r_of(block: np.ndarray) -> np.ndarray:
@@ -77,7 +77,7 @@ def grouped_r_factors(df: DataFrame, columns: list[Column], key: Column | None =
 
     # One tree level: partial factors are combined per key in groups on the
     # executors, so the driver receives a bounded number of d x d blocks.
-    level = (partial.withColumn("_grp", F.floor(F.spark_partition_id() / F.lit(_COMBINE_FANIN)))
+    level = (partial.withColumn("_grp", F.spark_partition_id() % _COMBINE_GROUPS)
              .groupBy("key", "_grp").applyInPandas(combine, schema))
     result: dict = {}
     for row in level.collect():
@@ -121,15 +121,16 @@ def split_xy(r: np.ndarray, d: int) -> tuple[np.ndarray, np.ndarray, float]:
     return full[:d, :d], full[:d, d], abs(full[d, d])
 
 
-def least_squares(df: DataFrame, features: list[Column], label: Column
+def least_squares(df: DataFrame, features: list[Column], label: Column, n_rows: int | None = None
                   ) -> tuple[int, np.ndarray, float]:
     """Minimum-norm least squares without an intercept.
 
-    Returns ``(n, coefficients, residual sum of squares)``.
+    Returns ``(n, coefficients, residual sum of squares)``. Where ``df`` stands
+    for a larger table, ``n_rows`` is that table's number of rows.
     """
     n, r = r_factor(df, [*features, label])
     d = len(features)
     r_x, r_y, resid = split_xy(r, d)
-    w = min_norm_solve(r_x, r_y, n)
+    w = min_norm_solve(r_x, r_y, n_rows or n)
     rss = float(np.sum((r_x @ w - r_y) ** 2) + resid ** 2)
     return n, w, rss

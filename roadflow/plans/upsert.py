@@ -3,7 +3,8 @@
 The labeled table is Parquet partitioned by ``reading_date``. A merge:
 
 1. parses the new readings and keeps those whose reading_id is not yet in
-   the table (an anti-join on the id, so a repeated merge adds nothing);
+   the table (an anti-join on date and id, so a repeated merge adds nothing;
+   copies of a reading share its date, so only the dates that arrive are read);
 2. finds the reading dates those new rows touch;
 3. relabels those dates from the table's rows plus the new rows (labels
    depend only on each zone minute's own rows, so untouched minutes keep
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators import quality
-from roadflow.session import run_folder
+from roadflow.session import materialize, run_folder
 from roadflow.sources import tables
 
 TABLE_COLUMNS = [*quality.LABEL_COLUMNS, "lane_number"]
@@ -47,13 +48,19 @@ def write_initial(readings: DataFrame, lanes: DataFrame, table_path: str) -> Non
      .partitionBy("reading_date").parquet(table_path))
 
 
+def new_readings(current: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Rows of ``arrived`` that the table doesn't hold yet."""
+    dates = [r["reading_date"] for r in arrived.select("reading_date").distinct().collect()]
+    known = current.filter(F.col("reading_date").isin(dates)).select("reading_date", "reading_id")
+    return arrived.join(known, ["reading_date", "reading_id"], "left_anti")
+
+
 def merge_readings(spark: SparkSession, table_path: str, readings: DataFrame,
                    lanes: DataFrame) -> int:
     """Merge new readings into the table; returns the number of dates rewritten."""
     current = spark.read.parquet(table_path)
-    fresh = (_usable(readings, lanes)
-             .join(current.select("reading_id"), "reading_id", "left_anti"))
-    fresh = fresh.select(*[c for c in current.columns if c not in ("is_valid", "reason")])
+    columns = [c for c in current.columns if c not in ("is_valid", "reason")]
+    fresh = materialize(new_readings(current, _usable(readings, lanes).select(*columns)))
     dates = [r["reading_date"] for r in fresh.select("reading_date").distinct().collect()]
     if not dates:
         return 0
