@@ -105,11 +105,10 @@ def main(argv=None) -> None:
         upsert.merge_readings(spark, args.table, new, tables.read_lanes(spark, args.lanes))
     elif args.job == "stream-clean":
         from roadflow.streaming import cleaning as sc
-        queries = sc.start_clean_readings_stream(
+        q = sc.start_clean_readings_stream(
             spark, args.source, tables.read_lanes(spark, args.lanes), args.output, args.checkpoint,
             available_now=not args.continuous)
-        for q in queries:
-            q.awaitTermination()
+        q.awaitTermination()
     elif args.job == "stream-box-counts":
         from roadflow.streaming import events as se
         q = se.start_box_count_stream(spark, args.source, tables.read_trials(spark, args.trials),
