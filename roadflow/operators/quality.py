@@ -95,7 +95,7 @@ def ingest_readings(readings: DataFrame, lanes: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ zone check
 
 
-def _dedupe_within_groups(parsed_usable: DataFrame, group_cols) -> DataFrame:
+def dedupe_within_groups(parsed_usable: DataFrame, group_cols) -> DataFrame:
     """Hash-partition by the check's group and drop re-sent copies there.
 
     Copies are identical rows, so they share the group; de-duplicating on
@@ -149,22 +149,24 @@ def flag_negative_flow(readings: DataFrame) -> DataFrame:
 
 
 def labeled_zone_readings(readings: DataFrame, lanes: DataFrame, k: float = 1.0,
-                          spread: str = "stddev", bucket_minutes: int = 1) -> DataFrame:
+                          spread: str = "stddev", bucket_minutes: int = 1,
+                          carry: tuple[str, ...] = ()) -> DataFrame:
     """From raw readings to zone-checked labels, one row per usable reading_id.
 
     ``bucket_minutes`` widens the comparison group from one minute to a
     bucket of that many minutes (column ``bucket``); the label columns keep
-    ``lane_number`` for the neighbor recheck.
+    ``lane_number`` for the neighbor recheck. ``carry`` names further columns of
+    the parsed readings to keep.
     """
     parsed = parse_readings(readings, lanes).filter(
-        F.col("problem").isNull() & F.col("flow").isNotNull()).select(*CHECK_COLUMNS)
+        F.col("problem").isNull() & F.col("flow").isNotNull()).select(*CHECK_COLUMNS, *carry)
     if bucket_minutes == 1:
         groups = ZONE_MINUTE
     else:
         parsed = parsed.withColumn(
             "bucket", F.floor(F.col("minute_of_day") / F.lit(bucket_minutes)).cast("int"))
         groups = ("zone_id", "reading_date", "bucket")
-    deduped = _dedupe_within_groups(parsed, groups)
+    deduped = dedupe_within_groups(parsed, groups)
     return flag_zone_outliers(deduped, k=k, spread=spread, group_cols=groups)
 
 

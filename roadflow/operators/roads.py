@@ -106,6 +106,11 @@ def nearest_road(points: DataFrame, positions: DataFrame, max_miles: float = 0.2
                     (F.col("_b.meters") / F.lit(METERS_PER_MILE)).alias("miles")))
 
 
+def is_major() -> Column:
+    """Ways that are road segments of the segment model."""
+    return F.lower(F.col("highway")).isin(*MAJOR_HIGHWAYS)
+
+
 def segment_features(ways: DataFrame, positions: DataFrame) -> DataFrame:
     """Length and lane count of each major-road way.
 
@@ -113,7 +118,7 @@ def segment_features(ways: DataFrame, positions: DataFrame) -> DataFrame:
     order (absent nodes are skipped; a closed ring includes its closing
     step). ``lanes`` is the tag as an integer when it is only digits.
     """
-    segs = ways.filter(F.lower(F.col("highway")).isin(*MAJOR_HIGHWAYS)).select(
+    segs = ways.filter(is_major()).select(
         "way_id", "highway", "lanes")
     present = positions.filter(~F.col("is_missing")).join(segs.select("way_id"), "way_id", "left_semi")
     w = Window.partitionBy("way_id").orderBy("seq")

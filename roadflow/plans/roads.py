@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from roadflow import BOX_COLS, EVENT_TYPES
 from roadflow.functions.geodesic import METERS_PER_MILE, destination
 from roadflow.operators import events as E
+from roadflow.operators import forecast as FC
 from roadflow.operators import roads as RD
+from roadflow.operators.regression import linear_expression
 from roadflow.session import materialize
 from roadflow.sources import tables
 
@@ -150,6 +152,43 @@ def forecast_segment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sum_per_trial(spark, data_dir, scored)
 
 
+def segment_forecast_backtest(spark: SparkSession, data_dir: str, holdout_start: str = "2016-01-01") -> DataFrame:
+    """Error of the segment model on the last history year, by event type.
+
+    The model learns from the months before. It is scored on the segments'
+    monthly event counts, and on the box history with the sum over the segments
+    that touch a box, as the per-box methods are.
+    """
+    training = materialize(_segment_training(spark, data_dir).filter(F.col("lanes").isNotNull()))
+    terms = RD.quadratic_terms()
+    start = F.lit(holdout_start).cast("date")
+    models = RD.fit_per_type(training.filter(F.col("month") < start), terms)
+    later = training.filter(F.col("month") >= start).withColumn("prediction", RD.per_type_prediction(models, terms))
+    by_segment = later.groupBy("event_type").agg(
+        F.count("*").alias("n_segment_months"),
+        F.avg(F.abs(F.col("event_count") - F.col("prediction"))).alias("segment_mae"))
+
+    _, scored = FC.backtest_split(tables.read_box_history(spark, data_dir), holdout_start)
+    _, positions = _map(spark, data_dir)
+    segments = training.select("way_id", "length_miles", "lanes").dropDuplicates(["way_id"])
+    box_months = scored.select(*BOX_COLS, F.col("month").alias("month_of_year")).dropDuplicates()
+    sums = (RD.ways_in_boxes(positions, E.distinct_boxes(scored)).join(segments, "way_id")
+            .join(box_months, list(BOX_COLS))
+            .groupBy(*BOX_COLS, "month_of_year")
+            .agg(*(F.sum(linear_expression(w, terms)).alias(t) for t, w in models.items())))
+    # A model's type names the column that holds its sum.
+    predicted = F.coalesce(*(F.when(F.col("event_type") == t, F.col(t)) for t in models), F.lit(0.0))
+    by_box = (scored.withColumnRenamed("month", "month_of_year")
+              .join(sums, [*BOX_COLS, "month_of_year"], "left")
+              .groupBy("event_type").agg(F.count("*").alias("n_scored"),
+                                         F.avg(F.abs(F.col("event_count") - predicted)).alias("mae")))
+    types = spark.createDataFrame([(t,) for t in EVENT_TYPES], "event_type string")
+    none = F.lit(0).cast("long")
+    return types.join(by_segment, "event_type", "left").join(by_box, "event_type", "left").select(
+        "event_type", F.coalesce("n_segment_months", none).alias("n_segment_months"), "segment_mae",
+        F.coalesce("n_scored", none).alias("n_scored"), "mae")
+
+
 def forecast_segment_events_gp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same per-box sums with a sparse Gaussian-process model per type."""
     training = materialize(_segment_training(spark, data_dir).filter(F.col("lanes").isNotNull()))
