@@ -17,9 +17,14 @@
     python -m roadflow merge-readings --table TABLE --readings FILES --lanes DATA
     python -m roadflow stream-clean --source DIR --lanes DATA --output OUT --checkpoint CKPT
     python -m roadflow stream-box-counts --source DIR --trials DATA --output OUT --checkpoint CKPT
+    python -m roadflow clean-text --readings CSV --output OUT
+    python -m roadflow recheck-text --labeled OUT/labeled --inventory CSV --output OUT2
+    python -m roadflow impute-text --labeled FOLDERS --output OUT3
+    python -m roadflow forecast-text --history CSV --requests TSV --output OUT4
+    python -m roadflow ingest-map-file --input OSM_XML --output OUT5
 
 ``DATA`` is a folder with one ``<table>.parquet`` per input table. The
-session's master, memory and ``spark.checkpoint.dir`` come from spark-submit.
+last five jobs read text files and want a new output folder. The session's master, memory and ``spark.checkpoint.dir`` come from spark-submit.
 """
 
 from __future__ import annotations
@@ -56,6 +61,11 @@ def _parser() -> argparse.ArgumentParser:
     job("box-road-counts", "input", "output")
     job("forecast-segments", "input", "output")
     job("merge-readings", "table", "readings", "lanes")
+    job("clean-text", "readings", "output")
+    job("recheck-text", "labeled", "inventory", "output")
+    job("impute-text", "labeled", "output")
+    job("forecast-text", "history", "requests", "output")
+    job("ingest-map-file", "input", "output")
     s = job("stream-clean", "source", "lanes", "output", "checkpoint")
     s.add_argument("--continuous", action="store_true")
     s = job("stream-box-counts", "source", "trials", "output", "checkpoint")
@@ -66,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv=None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(app_name=f"roadflow-{args.job}")
-    from roadflow.plans import cleaning, events, roads, upsert, zones
+    from roadflow.plans import cleaning, events, roads, text, upsert, zones
     from roadflow.sources import schemas, tables
 
     if args.job == "ingest-readings":
@@ -103,6 +113,16 @@ def main(argv=None) -> None:
     elif args.job == "merge-readings":
         new = spark.read.schema(schemas.READINGS).parquet(args.readings)
         upsert.merge_readings(spark, args.table, new, tables.read_lanes(spark, args.lanes))
+    elif args.job == "clean-text":
+        text.clean_text_readings(spark, args.readings, args.output)
+    elif args.job == "recheck-text":
+        text.recheck_text_readings(spark, args.labeled, args.inventory, args.output)
+    elif args.job == "impute-text":
+        text.impute_text_batches(spark, args.labeled, args.output)
+    elif args.job == "forecast-text":
+        text.forecast_text_requests(spark, args.history, args.requests, args.output)
+    elif args.job == "ingest-map-file":
+        text.ingest_map_file(spark, args.input, args.output)
     elif args.job == "stream-clean":
         from roadflow.streaming import cleaning as sc
         q = sc.start_clean_readings_stream(
