@@ -152,7 +152,7 @@ def forecast_knn(series: DataFrame, points: DataFrame, k: int = 3) -> DataFrame:
 
 
 def svr_fit(x: np.ndarray, y: np.ndarray, c: float = 1.0, epsilon: float = 0.2,
-            gamma: float = 0.5, tol: float = 1e-9, max_iter: int | None = None,
+            gamma: float = 0.5, tol: float = 1e-9,
             weights: np.ndarray | None = None):
     """Epsilon-SVR with an RBF kernel, solved by SMO.
 
@@ -163,7 +163,8 @@ def svr_fit(x: np.ndarray, y: np.ndarray, c: float = 1.0, epsilon: float = 0.2,
     m identical points have the same optimum as one point with bound m * C,
     so repeated rows need not be expanded. The intercept is the mean over
     free variables, or the midpoint of its feasible interval when none is
-    free. Returns the dual coefficients ``alpha - alpha*`` and the offset
+    free. Runs until the optimum is reached to ``tol``, or to the precision of
+    doubles. Returns the dual coefficients ``alpha - alpha*`` and the offset
     ``rho``; the model is ``f(x) = sum_i coef_i k(x_i, x) - rho``.
     """
     n = len(y)
@@ -187,13 +188,13 @@ def svr_fit(x: np.ndarray, y: np.ndarray, c: float = 1.0, epsilon: float = 0.2,
     low = ~pos
     ninf = np.full(2 * n, -np.inf)
     pinf = np.full(2 * n, np.inf)
-    if max_iter is None:
-        max_iter = max(100_000, 400 * n)
-    for _ in range(max_iter):
+    # Rounding errors grow with the labels, so the tolerance does too.
+    tol *= max(1.0, float(np.abs(y).max(initial=0.0)))
+    while True:
         syg = s * g
         i = int(np.argmax(np.where(up, -syg, ninf)))
         gmax = -syg[i]
-        if gmax + np.where(low, syg, ninf).max() < tol:
+        if not gmax + np.where(low, syg, ninf).max() >= tol:
             break
         grad_diff = gmax + syg
         quad = qd[i] + qd - 2.0 * kk[i]
@@ -234,6 +235,8 @@ def svr_fit(x: np.ndarray, y: np.ndarray, c: float = 1.0, epsilon: float = 0.2,
             elif ni < 0:
                 ni, nj = 0.0, total
         di, dj = ni - ai, nj - aj
+        if di == 0 and dj == 0:
+            break
         a[i], a[j] = ni, nj
         g += q[:, i] * di + q[:, j] * dj
         for t in (i, j):

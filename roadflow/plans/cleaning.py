@@ -185,8 +185,8 @@ def run_clean_zone_readings(spark: SparkSession, input_dir: str, output_dir: str
     bad.select(*readings.columns, "problem").write.mode("overwrite").parquet(
         f"{output_dir}/quarantine")
     labeled = quality.labeled_zone_readings(readings, lanes)
-    (labeled.select(*LABELS, "lane_number", "local_epoch_seconds").write.mode("overwrite")
-     .partitionBy("reading_date").parquet(f"{output_dir}/labeled"))
+    tables.partitioned(labeled.select(*LABELS, "lane_number", "local_epoch_seconds"), "reading_date").parquet(
+        f"{output_dir}/labeled")
 
 
 def run_clean_neighbor_readings(spark: SparkSession, labeled_dir: str, neighbor_file: str,
@@ -194,8 +194,8 @@ def run_clean_neighbor_readings(spark: SparkSession, labeled_dir: str, neighbor_
     """Recheck a labeled table against a neighbor file; write the new labels."""
     labeled = spark.read.parquet(labeled_dir)
     edges = textfiles.read_neighbor_file(spark, neighbor_file)
-    (quality.flag_neighbor_outliers(labeled, edges).select(*labeled.columns)
-     .write.mode("overwrite").partitionBy("reading_date").parquet(output_dir))
+    rechecked = quality.flag_neighbor_outliers(labeled, edges).select(*labeled.columns)
+    tables.partitioned(rechecked, "reading_date").parquet(output_dir)
 
 
 def run_train_flow_model(spark: SparkSession, labeled_dir: str, lanes_dir: str,
@@ -225,18 +225,16 @@ def run_clean_and_impute(spark: SparkSession, input_dir: str, output_dir: str) -
     """The whole cleaning chain with every intermediate table written."""
     readings, lanes = _inputs(spark, input_dir)
     zone_labeled = quality.labeled_zone_readings(readings, lanes)
-    zone_labeled.write.mode("overwrite").partitionBy("reading_date").parquet(
-        f"{output_dir}/zone_labeled")
+    tables.partitioned(zone_labeled, "reading_date").parquet(f"{output_dir}/zone_labeled")
     zone_labeled = spark.read.parquet(f"{output_dir}/zone_labeled")
     edges = Z.zone_neighbor_edges(Z.zone_table(lanes))
     rechecked = quality.flag_neighbor_outliers(zone_labeled, edges)
-    rechecked.write.mode("overwrite").partitionBy("reading_date").parquet(
-        f"{output_dir}/neighbor_labeled")
+    tables.partitioned(rechecked, "reading_date").parquet(f"{output_dir}/neighbor_labeled")
     rechecked = spark.read.parquet(f"{output_dir}/neighbor_labeled")
     model = impute.fit_flow_model(spark, rechecked, lanes)
     impute.save_flow_model(model, f"{output_dir}/flow_model")
     cleaned = cleaned_and_imputed(spark, rechecked, lanes)
-    cleaned.write.mode("overwrite").partitionBy("reading_date").parquet(f"{output_dir}/cleaned")
+    tables.partitioned(cleaned, "reading_date").parquet(f"{output_dir}/cleaned")
 
 
 # DuckDB statement of the zone check over the views ``readings`` and
@@ -306,5 +304,5 @@ def run_ingest_readings(spark: SparkSession, input_dir: str, output_dir: str) ->
     parsed = quality.parse_readings(readings, lanes)
     (quality.quarantined_readings(parsed).select(*readings.columns, "problem")
      .write.mode("overwrite").parquet(f"{output_dir}/quarantine"))
-    (quality.usable_readings(parsed).select(*quality.INGEST_COLUMNS)
-     .write.mode("overwrite").partitionBy("reading_date").parquet(f"{output_dir}/readings"))
+    tables.partitioned(quality.usable_readings(parsed).select(*quality.INGEST_COLUMNS), "reading_date").parquet(
+        f"{output_dir}/readings")

@@ -24,7 +24,8 @@
     python -m roadflow ingest-map-file --input OSM_XML --output OUT5
 
 ``DATA`` is a folder with one ``<table>.parquet`` per input table. The
-last five jobs read text files and want a new output folder. The session's master, memory and ``spark.checkpoint.dir`` come from spark-submit.
+last five jobs read text files and want a new output folder. The session's
+master, memory and ``spark.checkpoint.dir`` come from spark-submit.
 """
 
 from __future__ import annotations

@@ -159,8 +159,7 @@ def run_ingest_traffic_events(spark: SparkSession, input_dir: str, output_dir: s
     """Write the typed events table and the quarantined events with their reason."""
     raw = tables.read_traffic_events(spark, input_dir)
     E.quarantined_events(raw).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
-    (E.valid_events(raw).write.mode("overwrite").partitionBy("event_month")
-     .parquet(f"{output_dir}/events"))
+    tables.partitioned(E.valid_events(raw), "event_month").parquet(f"{output_dir}/events")
 
 
 def run_export_box_series(spark: SparkSession, input_dir: str, output_dir: str) -> None:

@@ -44,8 +44,7 @@ def _usable(readings: DataFrame, lanes: DataFrame) -> DataFrame:
 
 def write_initial(readings: DataFrame, lanes: DataFrame, table_path: str) -> None:
     """Label a first set of readings and write the table."""
-    (_label(_usable(readings, lanes)).write.mode("overwrite")
-     .partitionBy("reading_date").parquet(table_path))
+    tables.partitioned(_label(_usable(readings, lanes)), "reading_date").parquet(table_path)
 
 
 def new_readings(current: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -67,10 +66,9 @@ def merge_readings(spark: SparkSession, table_path: str, readings: DataFrame,
     touched = current.filter(F.col("reading_date").isin(dates)).drop("is_valid", "reason")
     relabeled = _label(touched.unionByName(fresh))
     staging = run_folder(spark, "labeled-merge")
-    relabeled.write.mode("overwrite").partitionBy("reading_date").parquet(staging)
-    (spark.read.parquet(staging).select(*TABLE_COLUMNS).write
-     .option("partitionOverwriteMode", "dynamic").mode("overwrite")
-     .partitionBy("reading_date").parquet(table_path))
+    relabeled.write.parquet(staging)
+    (tables.partitioned(spark.read.parquet(staging).select(*TABLE_COLUMNS), "reading_date")
+     .option("partitionOverwriteMode", "dynamic").parquet(table_path))
     return len(dates)
 
 

@@ -7,7 +7,8 @@ scan prune columns and push filters into the Parquet reader.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from roadflow.sources import schemas
 
@@ -21,6 +22,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def partitioned(df: DataFrame, column: str) -> DataFrameWriter:
+    """An overwriting writer of ``df`` with one folder for each value of ``column``.
+
+    Rows of a value are brought together first, and large values split over
+    several tasks, so that the table has few files of a good size.
+    """
+    return df.hint("rebalance", F.col(column)).write.mode("overwrite").partitionBy(column)
+
+
 def read_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lanes")
 

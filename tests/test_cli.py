@@ -6,7 +6,7 @@ import pytest
 
 from roadflow.plans import cleaning, cli
 from roadflow.session import run_folder
-from roadflow.sources import textfiles
+from roadflow.sources import tables, textfiles
 from tests.helpers import assert_same_rows
 
 
@@ -81,3 +81,32 @@ def test_box_series_files_are_ordered_by_box(spark, sf001):
         table = pq.ParquetFile(file).read().select(["lat1", "long1", "lat2", "long2", "date"])
         rows = list(zip(*(c.to_pylist() for c in table.columns), strict=True))
         assert rows == sorted(rows)
+
+
+def test_partitioned_tables_have_few_files(spark, tmp_path):
+    days = spark.range(0, 4000, numPartitions=40).selectExpr("id", "id % 3 AS day")
+    tables.partitioned(days, "day").parquet(str(tmp_path / "days"))
+    assert len(list((tmp_path / "days").glob("day=*/*.parquet"))) == 3
+    assert spark.read.parquet(str(tmp_path / "days")).count() == 4000
+
+
+def test_clean_and_recheck_text(spark, tmp_path):
+    # Made-up records of one zone and minute: the last flow stands out, the third line is cut short.
+    def record(lane, flow, place="site"):
+        return f"{lane},2015-10-19 07:05:08-04,50.0,{flow},3.5,0,1,{lane % 100},n,st,R1,East,{place},t,o,loop,39.0,-77.0,E,55.0,300"
+
+    lines = [record(101, 10), record(102, 10, '"by exit 3,\t""A"""'), "101,2015-10-19", record(103, 10), record(104, -1),
+             record(101, 10), record(105, 90), record(106, "x")]
+    (tmp_path / "in.csv").write_text("\n".join(lines) + "\n")
+    (tmp_path / "lanes.csv").write_text(
+        "zone_id,lane_id,road,direction,latitude,longitude,location_description\n"
+        '1,101,R1,East,39.0,-77.0,"two\nlines"\n')
+    cli.main(["clean-text", "--readings", str(tmp_path / "in.csv"), "--output", str(tmp_path / "clean")])
+    cli.main(["recheck-text", "--labeled", str(tmp_path / "clean/labeled"), "--inventory", str(tmp_path / "lanes.csv"),
+          "--output", str(tmp_path / "again")])
+    clean = sorted(r[0] for r in spark.read.text(str(tmp_path / "clean/labeled")).collect())
+    assert clean == sorted([lines[0] + "\t1", lines[1] + "\t1", lines[3] + "\t1", lines[4] + "\t0\tflow is negative",
+                            lines[5] + "\t1", lines[6] + "\t0\tunsimilar for same zone "])
+    again = sorted(r[0] for r in spark.read.text(str(tmp_path / "again/labeled")).collect())
+    assert again == sorted(line + '\t"Correct"' if line.endswith("\t1") else line for line in clean)
+    assert spark.read.text(str(tmp_path / "clean/quarantine")).count() == 2

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-from roadflow.plans import cleaning, roads, zones
+from roadflow.plans import cleaning, regressions, roads, zones
 from tests.conftest import duck
 from tests.helpers import assert_same_rows
 
@@ -62,3 +62,23 @@ def test_distance_lists_hold_every_edge(spark, sf001):
     got = {r["zone_id"]: [tuple(n) for n in r["neighbors"]]
            for r in zones.zone_neighbor_distance_lists(spark, sf001).collect()}
     assert got == want and want
+
+
+def test_each_type_regression_by_lstsq(spark, sf001):
+    history = pd.read_parquet(f"{sf001}/box_history.parquet")
+    box = ["lat1", "long1", "lat2", "long2"]
+    start = pd.to_datetime(history.date)
+    seconds = [(d - pd.Timestamp(0)).dt.total_seconds() for d in (start, start + pd.offsets.MonthBegin(1))]
+    got = regressions.fit_linear_each_type(spark, sf001).toPandas().set_index("event_type")
+    assert len(got) == 6
+    for t, row in got.iterrows():
+        rows = history.assign(start=seconds[0], end=seconds[1]).dropna(subset=[t]).sort_values(["start", *box, t])
+        x = rows[[*box, "start", "end"]].to_numpy(float)
+        x = (x - x.mean(axis=0)) / x.std(axis=0)
+        y, n = rows[t].to_numpy(float), int(0.75 * len(rows))
+        middle = x[:n].mean(axis=0)
+        w, *_ = np.linalg.lstsq(x[:n] - middle, y[:n] - y[:n].mean(), rcond=None)
+        error = y[n:] - ((x[n:] - middle) @ w + y[:n].mean())
+        assert (row.n_train, row.n_test) == (n, len(rows) - n)
+        assert np.isclose(row.mae, np.abs(error).mean(), rtol=1e-3)
+        assert np.isclose(row.explained_variance, 1 - error.var() / y[n:].var(), rtol=1e-3)
