@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 from roadflow.llm import queries
 from roadflow.llm.bpe import encode_documents
 from roadflow.llm.licenses import find_licenses
-from roadflow.llm.license_texts import MIT
+from roadflow.llm.license_texts import ANY, MIT, full_text, license_texts
 from roadflow.llm.pii import find_pii, mask_pii
 from roadflow.llm.quality import keep_good, score_quality, train_quality_model
 from roadflow.llm.token_counts import TokenCounter, count_tokens
@@ -150,6 +151,27 @@ def test_licenses(spark):
     assert find_licenses(docs, own).where("license = 'house'").count() == 1
 
 
+def test_full_licenses_alone_and_inside_documents(spark):
+    # Made up for the test: the prose and the holders' names.
+    docs, want = [], set()
+    for known in license_texts():
+        text = known.text.replace(ANY, " Some Body ")
+        for width in (50, 72, 79, 1000):
+            wrapped = "\n".join(f" * {x}" for x in textwrap.wrap(text, width, break_long_words=False, break_on_hyphens=False))
+            want |= {(len(docs), known.license, True), (len(docs) + 1, known.license, False)}
+            docs += [wrapped, f"Some prose.\n{wrapped}\nMore prose."]
+    for license, name in (("GPL-2.0-only", "GPL-2"), ("Apache-2.0", "Apache-2.0"), ("LGPL-3.0-only", "LGPL-3"), ("CC0-1.0", "CC0-1.0")):
+        want.add((len(docs), license, True))
+        docs.append(full_text(name))
+    want |= {(len(docs), "MIT", True), (len(docs) + 1, "GPL-3.0-only", False)}
+    docs += ["The MIT License (MIT)\n\nCopyright (c) 2020 A. Person\n\n" + MIT.partition("\n")[2],
+             "Prose.\nThis program is licensed under the GNU General\nPublic License, version 3.\nMore prose."]
+    rows = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    got = find_licenses(rows).collect()
+    assert {(r.doc_id, r.license, r.whole_text) for r in got} == want
+    assert [r.n_lines for r in got if r.doc_id == len(docs) - 1] == [1]
+
+
 def test_license_lines_of_documents(spark, sf01):
     notice = re.compile(r"^(?:Released|Licensed|This work is licensed) under (?:the )?(?:MIT|Apache|GNU|CC)", re.M)
     want = {i for i, t in texts_of(spark, sf01).items() if notice.search(t)}
