@@ -18,6 +18,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 from zlib import crc32
 
@@ -140,14 +141,17 @@ def site_template(tokens: list[dict]) -> tuple[str, list[str]]:
 
     Each token has ``path, pages, opened, vector, chars, texts``: the pages with
     it, its occurrences, the digest of its occurrence vector, the letters of
-    text right in it, and whether that text differs between pages.
+    text right in it, and whether that text differs between pages. Pages with
+    the same text count once, since copies of a page don't show what is constant.
     """
     pages = max(t["pages"] for t in tokens)
+    tokens = [t for t in tokens if t["opened"] or t["chars"]]
     classes: dict[str, list[dict]] = {}
     for t in tokens:
         classes.setdefault(t["vector"], []).append(t)
     constant = [t["path"] for t in tokens
-                if t["chars"] and not t["varies"] and t["pages"] >= 3 and not _ARTICLE.search(t["path"])]
+                if t["chars"] and not t["varies"] and t["pages"] >= 3 and 2 * t["pages"] > pages
+                and not _ARTICLE.search(t["path"])]
     text = {t["path"]: t["chars"] for t in tokens if t["path"] not in constant}
     # A valid class stands on most pages and nests in the classes before it. Its
     # tokens that occur once a page frame the slots of the template.
@@ -192,13 +196,15 @@ def site_templates(pages: DataFrame) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for host, page, source in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2),
-                                          strict=True):
+            for host, source in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 blocks, opened = page_blocks(source.as_py() or "")
                 texts: dict[str, list[str]] = {}
                 for b in blocks:
                     texts.setdefault(b.path, []).append(b.text)
-                for path in opened.keys() | texts.keys():
+                content = "\0".join(x for b in blocks for x in b).encode("utf-8", "surrogatepass")
+                page = int.from_bytes(blake2b(content, digest_size=8).digest(), "little", signed=True)
+                # The empty path stands for the page itself.
+                for path in opened.keys() | texts.keys() | {""}:
                     held = texts.get(path, [])
                     rows.append((host, path, page, opened[path], sum(map(len, held)), crc32("\n".join(held).encode())))
             yield pa.RecordBatch.from_arrays(
@@ -210,10 +216,10 @@ def site_templates(pages: DataFrame) -> DataFrame:
         return pa.table({"host": site.column("host").slice(0, 1), "article": [article],
                          "constant": pa.array([constant], pa.list_(pa.string()))})
 
-    located = pages.select(_host().alias("host"), F.xxhash64("url", "html").alias("page"),
-                           F.col("html").cast("string"))
+    located = pages.select(_host().alias("host"), F.col("html").cast("string"))
     tokens = located.mapInArrow(
         counted, "host string, path string, page long, opened long, chars long, text long")
+    tokens = tokens.groupBy("host", "path", "page").agg(*(F.max(c).alias(c) for c in ("opened", "chars", "text")))
     stats = tokens.groupBy("host", "path").agg(
         F.count("*").alias("pages"), F.sum("opened").alias("opened"), F.sum("chars").alias("chars"),
         F.sum(F.xxhash64("page", "opened").cast("decimal(20,0)")).cast("string").alias("vector"), (F.min("text") != F.max("text")).alias("varies"))

@@ -40,6 +40,19 @@ def test_template_without_semantic_elements(spark):
         assert r.text == "Title {0}\n\nFirst {0} <b> &amp; text\n\nSecond line {0}".format(r.page_id)
 
 
+def texts_of(spark, pages: list[str]) -> list[str]:
+    rows = spark.createDataFrame([(i, f"http://a.example/{i}", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in extract_main_text(rows).orderBy("page_id").collect()]
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<html><body><div class=content><p>Text {0}</p>{1}</div></body></html>"
+    quote = page.format("q", "<blockquote>Only here</blockquote>")
+    assert texts_of(spark, [quote] * 3) == ["Text q\n\nOnly here"] * 3
+    mixed = [quote] * 3 + [page.format(i, "") for i in range(5)]
+    assert texts_of(spark, mixed) == ["Text q\n\nOnly here"] * 3 + [f"Text {i}" for i in range(5)]
+
+
 def test_odd_pages(spark):
     pages = [(1, None, None), (2, "x", ""), (3, "http://a.example", "plain &copy; text"), (4, "http://b.example", "<p>a<p>b</div></p>c"),
              (5, "http://c.example", "<script>if (a<b) '</p>'</script><nav>m</nav>"), (6, "http://d.example", "<p title='a>b'>x</p"),
