@@ -45,7 +45,11 @@ _ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent"
     " contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices pagination popup"
     " promo related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Names that tell how a page is laid out, like "has-sidebar"; they don't say that the element is a sidebar.
+_LAYOUT = re.compile(r"(?<![^\s])(?:has|no|with|without)[-_]\S+")
 _ARTICLE = re.compile(r">(?:article|main)\b")
+#: Whether text is read: always, never, or only if it turns out to be the page's article inside a wrapper.
+_READ, _DROPPED, _WRAPPED = range(3)
 
 
 class Block(NamedTuple):
@@ -60,10 +64,14 @@ def page_blocks(page: str) -> tuple[list[Block], Counter[str]]:
 
     Unclosed and wrongly nested elements are read as browsers do: an end tag
     closes what is open inside its element, and one without a start is ignored.
+    An article inside a menu or the like is read if it is the page's only one,
+    since the element around it is then a wrapper of the page.
     """
     blocks: list[Block] = []
     opened: Counter[str] = Counter()
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    stack: list[tuple[str, str, int]] = [("", "", _READ)]
+    wrapped: set[int] = set()
+    articles = 0
     parts: list[str] = []
     lower = ""
 
@@ -71,11 +79,13 @@ def page_blocks(page: str) -> tuple[list[Block], Counter[str]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
+            if stack[-1][2] == _WRAPPED:
+                wrapped.add(len(blocks))
             blocks.append(Block(stack[-1][1], text))
 
     at = 0
     while m := _TAG.search(page, at):
-        if not stack[-1][2]:
+        if stack[-1][2] != _DROPPED:
             parts.append(page[at:m.start()])
         at = m.end()
         name = (m[2] or m[5] or "").lower()
@@ -107,10 +117,13 @@ def page_blocks(page: str) -> tuple[list[Block], Counter[str]]:
             at = len(page) if end < 0 else end
             continue
         attributes = m[3] or m[6] or ""
-        words = {w for n in _NAMED.finditer(attributes) for w in _NAME_WORDS.findall((n[1] or n[2] or n[3] or "").lower())}
+        names = [(n[1] or n[2] or n[3] or "").lower() for n in _NAMED.finditer(attributes)]
+        words = {w for n in names for w in _NAME_WORDS.findall(n)}
+        named_aside = bool(words & _ASIDE_WORDS) and any(
+            w in _ASIDE_WORDS for n in names for w in _NAME_WORDS.findall(_LAYOUT.sub("", n)))
         if name in _INLINE:
-            if words & _ASIDE_WORDS:
-                stack.append((name, stack[-1][1], True))
+            if named_aside:
+                stack.append((name, stack[-1][1], _DROPPED))
             continue
         flush()
         if name == "p" or name in ("li", "td", "th", "tr", "dt", "dd", "option"):
@@ -123,12 +136,23 @@ def page_blocks(page: str) -> tuple[list[Block], Counter[str]]:
         opened[path] += 1
         if name in _VOID:
             continue
-        aside = name in _ASIDE or name == "header" and not _ARTICLE.search(path) or bool(
-            words & _ASIDE_WORDS) and name not in ("html", "body", "article", "main")
-        stack.append((name, path, stack[-1][2] or aside))
-    if not stack[-1][2]:
+        # A form right below the body is the frame of the whole page.
+        framing = name == "form" and stack[-1][0] in ("", "html", "body")
+        aside = name in _ASIDE and not framing or name == "header" and not _ARTICLE.search(path) or (
+            named_aside and name not in ("html", "body", "article", "main"))
+        read = _DROPPED if aside else stack[-1][2]
+        if name in ("article", "main") and not _ARTICLE.search(stack[-1][1]):
+            if read == _READ:
+                articles += 2
+            elif not named_aside:
+                articles += 1
+                read = _WRAPPED
+        stack.append((name, path, read))
+    if stack[-1][2] != _DROPPED:
         parts.append(page[at:])
     flush()
+    if articles != 1:
+        blocks = [b for i, b in enumerate(blocks) if i not in wrapped]
     return blocks, opened
 
 

@@ -53,6 +53,17 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert texts_of(spark, mixed) == ["Text q\n\nOnly here"] * 3 + [f"Text {i}" for i in range(5)]
 
 
+def test_wrappers_keep_the_article():
+    article = "<article><p>Text</p><div class=share>Share it</div></article>"
+    for start, end in (("<div class='has-sidebar'>", "</div>"), ("<div class='widget page'>", "</div>"), ("<div><form>", "</form></div>")):
+        assert main_text(f"<body>{start}<nav>m</nav>{article}{end}<p>Call us</p></body>") == "Text"
+    for start, end in (("<div class='no-sidebar'>", "</div>"), ("<form>", "</form>")):
+        assert main_text(f"<body>{start}<nav>m</nav><div><p>Text</p></div><div class=sidebar>s</div>{end}</body>") == "Text"
+    cards = "<div class=related><article>One</article><article>Two</article></div>"
+    assert main_text(f"<body><div><p>Text</p></div>{cards}</body>") == "Text"
+    assert main_text(f"<body>{article}<div class=related><article>One</article></div></body>") == "Text"
+
+
 def test_odd_pages(spark):
     pages = [(1, None, None), (2, "x", ""), (3, "http://a.example", "plain &copy; text"), (4, "http://b.example", "<p>a<p>b</div></p>c"),
              (5, "http://c.example", "<script>if (a<b) '</p>'</script><nav>m</nav>"), (6, "http://d.example", "<p title='a>b'>x</p"),
