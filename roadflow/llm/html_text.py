@@ -4,8 +4,8 @@ Pages of one host come from one template. A token is an element with its path of
 tags and classes. Tokens that occur equally often on every page of a host share
 an occurrence vector and form an equivalence class; classes nest as their paths
 do and make up the template, and what stands between their tokens are its slots.
-A slot that reads the same on all pages belongs to the template too. The deepest
-element that occurs once a page and holds most of the remaining text is the
+A slot that reads the same on different pages belongs to the template too. The
+deepest element that occurs once a page and holds all the remaining text is the
 article.
 
 Occurrence vectors are compared by digests that add up over pages, so a host
@@ -189,7 +189,7 @@ def site_template(tokens: list[dict]) -> tuple[str, list[str]]:
     article, total = "", sum(text.values())
     for path in sorted(frames, key=len):
         held = sum(n for p, n in text.items() if _inside(p, path))
-        if _inside(path, article) and not _ARTICLE.search(article) and total and held >= 0.8 * total:
+        if _inside(path, article) and not _ARTICLE.search(article) and total and held == total:
             article = path
     # A frame below the last container is a single block, like a lone paragraph.
     while article and not _ARTICLE.search(article) and re.search(r">(?:p|h[1-6]|li|td|pre|blockquote)[^>]*$", article):
@@ -201,8 +201,9 @@ def main_text(page: str, article: str = "", constant: list[str] | tuple[str, ...
     """The article of a page: its blocks, joined by empty lines."""
     blocks, _ = page_blocks(page)
     blocks = [b for b in blocks if b.path not in constant]
-    chosen = [b for b in blocks if _inside(b.path, article)] if article else []
-    chosen = chosen or [b for b in blocks if _ARTICLE.search(b.path)] or blocks
+    marked = [b for b in blocks if _ARTICLE.search(b.path)]
+    framed = [b for b in blocks if _inside(b.path, article)] if article else []
+    chosen = (framed or marked if _ARTICLE.search(article) else marked or framed) or blocks
     return "\n\n".join(b.text for b in chosen)
 
 

@@ -64,6 +64,13 @@ def test_wrappers_keep_the_article():
     assert main_text(f"<body>{article}<div class=related><article>One</article></div></body>") == "Text"
 
 
+def test_text_beside_the_largest_element_is_kept(spark):
+    page = "<html><body><p>Our shop</p><div class=page><h2>Title {0}</h2><div class=lead>Lead {0}</div><div class=body><p>{1}</p></div></div></body></html>"
+    long = "Many words. " * 50
+    assert texts_of(spark, [page.format(i, f"{long}{i}") for i in range(5)]) == [
+        f"Title {i}\n\nLead {i}\n\n{long}{i}" for i in range(5)]
+
+
 def test_odd_pages(spark):
     pages = [(1, None, None), (2, "x", ""), (3, "http://a.example", "plain &copy; text"), (4, "http://b.example", "<p>a<p>b</div></p>c"),
              (5, "http://c.example", "<script>if (a<b) '</p>'</script><nav>m</nav>"), (6, "http://d.example", "<p title='a>b'>x</p"),
