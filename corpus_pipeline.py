@@ -31,7 +31,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain benchmark items."""
-    return drop_leaking(docs, queries.table(spark, data_dir, "benchmark"))
+    return drop_leaking(docs, queries.table(spark, data_dir, "benchmark"), short_items_alone=True)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.llm.blocks import Rolling, blocks, mix, runs, stage
@@ -142,7 +142,28 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, t
             .where(F.col("containment") >= threshold).drop("candidate"))
 
 
-def drop_leaking(docs: DataFrame, items: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that contain no item; every column is kept."""
-    leaking = contained_items(docs, items, shingle_words, threshold).select("doc_id").distinct()
-    return docs.join(leaking, "doc_id", "left_anti")
+def _words(text: str) -> Column:
+    """A text's words in lower case, joined by one space, as shingles have them."""
+    return F.trim(F.regexp_replace(F.lower(F.col(text).cast("string")), r"[\x00-/:-`{-\x7f]+", " "))
+
+
+def drop_leaking(docs: DataFrame, items: DataFrame, shingle_words: int = 5, threshold: float = 0.8,
+                 short_items_alone: bool = False) -> DataFrame:
+    """The rows of ``docs`` that contain no item; every column is kept.
+
+    With ``short_items_alone`` an item of fewer words than a shingle counts only
+    where it is a whole line or the whole text, since prose has words like "yes"
+    everywhere.
+    """
+    if not short_items_alone:
+        leaking = contained_items(docs, items, shingle_words, threshold).select("doc_id")
+        return docs.join(leaking.distinct(), "doc_id", "left_anti")
+    short = F.coalesce(F.size(F.split(_words("text"), " ")) < shingle_words, F.lit(False))
+    leaking = contained_items(docs, items.where(~short), shingle_words, threshold).select("doc_id")
+    alone = items.where(short & F.col("item_id").isNotNull()).select(_words("text").alias("words")).where("words != ''").distinct()
+    if not alone.isEmpty():
+        text = F.col("text").cast("string")
+        lines = docs.where("text IS NOT NULL").select("doc_id", F.explode(F.concat(F.array(text), F.split(text, "\n"))).alias("line"))
+        leaking = leaking.unionByName(
+            lines.select(F.col("doc_id").cast("long"), _words("line").alias("words")).join(alone, "words").select("doc_id"))
+    return docs.join(leaking.distinct(), "doc_id", "left_anti")

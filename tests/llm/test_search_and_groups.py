@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roadflow.llm import queries
 from roadflow.llm.components import connected_components
 from roadflow.llm.decontaminate import contained_items, drop_leaking
@@ -167,6 +168,17 @@ def test_leaks_at_the_threshold_and_odd_rows(spark):
     assert contained_items(docs.limit(0), items).count() == 0
 
 
+def test_pipeline_drops_for_short_items_only_where_they_stand_alone(spark, tmp_path):
+    # Made up for the test.
+    long = " ".join(f"w{i}" for i in range(20))
+    spark.createDataFrame([(1, "yes"), (2, "The  answer"), (3, long), (4, None), (5, "?")], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "He said yes, the answer."), (2, "Is it?\n- Yes!\nGood."), (3, "the\nanswer"), (4, f"x {long} y"),
+                                  (5, None), (6, "?"), (None, "yes")], "doc_id long, text string")
+    left = corpus_pipeline.decontamination(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 1, 5, 6]
+
+
 def test_leaks_of_altered_words(spark):
     words = [f"w{i}" for i in range(60)]
     altered = words[:30] + ["other"] + words[31:]
