@@ -68,16 +68,21 @@ def close_fingerprints(prints: DataFrame, max_distance: int = 2) -> DataFrame:
 
     ``prints (fingerprint long)`` holds distinct values. Not every close pair is
     listed: the members of an entry are linked in a chain, which keeps them
-    connected with one link each.
+    connected with one link each. At odd distances two members at the rim of an
+    entry can be too far apart, so all are linked to one that is nearer to it.
     """
     if not 0 <= max_distance <= 4:
         raise ValueError("max_distance must be 0 to 4")
     ball = [sum(1 << i for i in flips) for r in range((max_distance + 1) // 2 + 1)
             for flips in combinations(range(64), r)]
     masks = F.array(*(F.lit(m - (1 << 64) if m >> 63 else m).cast("long") for m in ball))
-    entry = Window.partitionBy("entry").orderBy("fingerprint")
     entries = prints.select("fingerprint", F.explode(masks).alias("mask")).select(
-        "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("entry"))
+        "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("entry"),
+        *([(F.bit_count("mask") <= max_distance // 2).alias("near")] if max_distance % 2 else []))
+    if max_distance % 2:
+        nearest = F.min(F.when(F.col("near"), F.col("fingerprint"))).over(Window.partitionBy("entry"))
+        return entries.select(F.col("fingerprint").alias("a"), nearest.alias("b")).where("a <> b").distinct()
+    entry = Window.partitionBy("entry").orderBy("fingerprint")
     pairs = entries.select(F.col("fingerprint").alias("a"), F.lag("fingerprint").over(entry).alias("b"))
     return pairs.where(F.col("b").isNotNull()
                        & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)).distinct()

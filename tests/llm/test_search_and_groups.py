@@ -105,6 +105,13 @@ def test_close_fingerprints_connect_all_links(spark, distance):
     assert len(groups) == len(set(want.values()))
 
 
+def test_odd_distances_keep_groups_whole(spark):
+    prints = spark.createDataFrame([(p,) for p in (0b001, 0b011, 0b100, 0b101, 0b11110000)], "fingerprint long")
+    links = close_fingerprints(prints, 1).collect()
+    assert all((r.a ^ r.b).bit_count() == 1 for r in links)
+    assert {frozenset(r) for r in links} == {frozenset(x) for x in ((1, 3), (1, 5), (4, 5))}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 400)] + [(5, 5), (None, 3), (101, 100)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
