@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadflow.llm.bpe import decode_documents, encode_documents
 from roadflow.llm.decontaminate import contained_items
+from roadflow.llm.exact_copies import ascii_lower, exact_copies
 from roadflow.llm.html_text import extract_main_text
 from roadflow.llm.licenses import find_licenses
 from roadflow.llm.pii import find_pii
@@ -121,3 +122,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, chain).select(
         "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of equal texts, which document of each stays, and a digest of every text in lower case."""
+    text = ascii_lower(F.coalesce("text", F.lit("")))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", F.sha2(text, 256).alias("text_sha256"))
+    return exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
