@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from roadflow.llm.bpe import decode_documents, encode_documents
 from roadflow.llm.decontaminate import contained_items
 from roadflow.llm.exact_copies import ascii_lower, exact_copies
+from roadflow.llm.fill_in_middle import fill_in_middle, restore_texts
 from roadflow.llm.html_text import extract_main_text
 from roadflow.llm.licenses import find_licenses
 from roadflow.llm.pii import find_pii
 from roadflow.llm.quality import score_quality, train_quality_model
 from roadflow.llm.repeats import remove_repeats
+from roadflow.llm.resample import resample_towards
 from roadflow.llm.simhash import near_duplicate_groups
 from roadflow.llm.token_counts import count_tokens
 from roadflow.llm.topk import top_k_inner_product
@@ -129,3 +131,16 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     text = ascii_lower(F.coalesce("text", F.lit("")))
     docs = table(spark, data_dir, "documents").select("doc_id", "text", F.sha2(text, 256).alias("text_sha256"))
     return exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def middles_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut in three with its middle moved last, and a digest of the text rebuilt from that."""
+    arranged = fill_in_middle(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    return restore_texts(arranged).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the longer documents, drawn so that their words are distributed like the benchmark's."""
+    return resample_towards(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
