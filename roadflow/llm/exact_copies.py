@@ -21,6 +21,8 @@ from roadflow.llm.blocks import stage
 BEGINNING = 64
 #: Bits of the table of groups that have company (2 MB).
 SLOTS = 1 << 24
+#: Bound on the number of groups that are looked up without shuffling their rows.
+LARGEST = 1000
 
 
 def ascii_lower(text: Column) -> Column:
@@ -68,9 +70,13 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     doc_id = F.col("row.doc_id")
     alone = hashed.where("digest IS NULL").select("row", doc_id.alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     compared = hashed.where("digest IS NOT NULL")
-    groups = compared.groupBy("size", "digest").agg(F.max(doc_id).alias("keep_id"), F.count("*").alias("group_size"))
-    found = compared.join(groups, ["size", "digest"]).select("row", "keep_id", "group_size").unionByName(alone)
-    return found.select("row.*", "keep_id", "group_size",
+    key = ["size", "digest"]
+    groups = compared.groupBy(key).agg(F.max(doc_id).alias("keep_id"), F.count("*").alias("group_size"))
+    # At most LARGEST groups hold more than their share of the rows. These are sent to
+    # the rows, so that no task receives all rows of a large group.
+    large = F.broadcast(groups.where(F.col("group_size") > compared.count() / LARGEST))
+    found = compared.join(large, key).unionByName(compared.join(large, key, "left_anti").join(groups, key))
+    return found.select("row", "keep_id", "group_size").unionByName(alone).select("row.*", "keep_id", "group_size",
                         F.coalesce(doc_id == F.col("keep_id"), F.lit(True)).alias("kept"))
 
 
