@@ -14,12 +14,18 @@ Three methods answer a request point (box, type, year, month):
   and unpenalized intercept, solved to optimality per series by an SMO
   solver inside ``cogroup().applyInPandas`` (one small series per task call).
 
+Wherever a method is named, an own model can stand instead: any object with
+``fit(x, y)`` and ``predict(x)``, where a row of ``x`` is a year and a month.
+
 Each method is fitted once per series and evaluated at every distinct
 request point of that series; requests join back on the point.
 """
 
 from __future__ import annotations
 
+import copy
+from typing import Any, Protocol
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -283,13 +289,12 @@ def _svr_group(hist: pd.DataFrame, req: pd.DataFrame) -> pd.DataFrame:
     return out[cols]
 
 
-def forecast_svr(series: DataFrame, points: DataFrame) -> DataFrame:
-    """SVR prediction at each point whose series is non-empty.
+def _by_series(series: DataFrame, points: DataFrame):
+    """Both sides grouped by series (box and type), for ``applyInPandas``.
 
-    Both sides are grouped by series (box and type); a group holds one
-    monthly series' distinct points and its distinct request points, so its
-    size is bounded by the history length however many requests or repeated
-    rows a box has.
+    A group holds one monthly series' distinct points and its distinct request
+    points, so its size is bounded by the history length however many requests
+    or repeated rows a box has.
     """
     spark = series.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -304,22 +309,107 @@ def forecast_svr(series: DataFrame, points: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("multiplicity"))
             .repartition(parts, *SERIES_KEYS))
     pts = distinct_points(points).repartition(parts, *SERIES_KEYS)
-    return (hist.groupBy(*SERIES_KEYS).cogroup(pts.groupBy(*SERIES_KEYS))
-            .applyInPandas(_svr_group, PREDICTION_SCHEMA))
+    return hist.groupBy(*SERIES_KEYS).cogroup(pts.groupBy(*SERIES_KEYS))
+
+
+def forecast_svr(series: DataFrame, points: DataFrame) -> DataFrame:
+    """SVR prediction at each point whose series is non-empty."""
+    return _by_series(series, points).applyInPandas(_svr_group, PREDICTION_SCHEMA)
+
+
+# -------------------------------------------------------------- own models
+
+
+class SeriesModel(Protocol):
+    """What an own forecast model must offer; it may raise wherever it has no answer."""
+
+    def fit(self, x: np.ndarray, y: np.ndarray) -> Any:
+        """Learn counts ``y`` from the (year, month) rows of ``x``."""
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        """One number for each (year, month) row of ``x``."""
+
+
+class SeasonalMean:
+    """The mean count of a month over the years, for series of at least ``min_rows`` rows."""
+
+    def __init__(self, min_rows: int = 12) -> None:
+        self.min_rows = min_rows
+
+    def fit(self, x: np.ndarray, y: np.ndarray) -> None:
+        if len(y) < self.min_rows:
+            raise ValueError(f"fewer than {self.min_rows} rows")
+        self.means = {month: float(y[x[:, 1] == month].mean()) for month in np.unique(x[:, 1])}
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        missing = sorted({int(month) for month in x[:, 1]} - set(self.means))
+        if missing:
+            raise ValueError(f"no rows for month {missing[0]}")
+        return np.array([self.means[month] for month in x[:, 1]])
+
+
+def _predictions(model: SeriesModel, x: np.ndarray) -> list[tuple[float | None, str | None]]:
+    """A finite number or a reason for each row; rows are asked one by one if they fail together."""
+    try:
+        values = np.asarray(model.predict(x), dtype=float).reshape(len(x))
+        return [(float(v), None) if np.isfinite(v) else (None, "prediction is not a finite number") for v in values]
+    except Exception as error:  # own code may fail in any way
+        if len(x) == 1:
+            return [(None, f"{type(error).__name__}: {error}")]
+        return [found for row in x for found in _predictions(model, row[None, :])]
+
+
+def forecast_own(series: DataFrame, points: DataFrame, model: SeriesModel) -> DataFrame:
+    """An own model's answer at each point, or ``error``: why it has none.
+
+    Every series gets a fresh copy of ``model``, fitted to all its rows in order of
+    time, repeated ones included. Where fitting or predicting fails, ``prediction``
+    is null and the other points are answered all the same.
+    """
+
+    def group(hist: pd.DataFrame, req: pd.DataFrame) -> pd.DataFrame:
+        hist = hist.sort_values(["year", "month", "event_count"])
+        times = hist["multiplicity"].to_numpy(dtype=int)
+        own, out = copy.deepcopy(model), req[POINT_KEYS].copy()
+        try:
+            own.fit(np.repeat(hist[["year", "month"]].to_numpy(dtype=float), times, axis=0),
+                    np.repeat(hist["event_count"].to_numpy(dtype=float), times))
+            found = _predictions(own, req[["t_year", "t_month"]].to_numpy(dtype=float)) if len(req) else []
+        except Exception as error:  # own code may fail in any way
+            found = [(None, f"{type(error).__name__}: {error}")] * len(req)
+        out["n_history"] = int(times.sum())
+        out["prediction"] = pd.array([value for value, _ in found], dtype="Float64")
+        out["error"] = pd.Series([error for _, error in found], index=out.index, dtype=object)
+        return out
+
+    schema = T.StructType([*PREDICTION_SCHEMA.fields, T.StructField("error", T.StringType())])
+    return _by_series(series, points).applyInPandas(group, schema)
 
 
 METHODS = {"linear": forecast_linear, "knn": forecast_knn, "svr": forecast_svr}
 
 
+def predict_points(method: str | SeriesModel, series: DataFrame, points: DataFrame) -> DataFrame:
+    """Predictions at the points by a named method or an own model."""
+    if isinstance(method, str):
+        return METHODS[method](series, points)
+    return forecast_own(series, points, method)
+
+
 def forecast_by_method(series: DataFrame, points: DataFrame,
-                       method_by_type: dict[str, str]) -> DataFrame:
-    """Predictions at the points, each type by its assigned method."""
+                       method_by_type: dict[str, str | SeriesModel]) -> DataFrame:
+    """Predictions at the points, each type by its assigned method or own model."""
+    types_of: dict[int | str, list[str]] = {}
+    for t, m in method_by_type.items():
+        types_of.setdefault(m if isinstance(m, str) else id(m), []).append(t)
     parts = []
-    for method in sorted(set(method_by_type.values())):
-        types = [t for t, m in method_by_type.items() if m == method]
+    for types in types_of.values():
+        method = method_by_type[types[0]]
         s = series.filter(F.col("event_type").isin(*types))
         p = points.filter(F.col("event_type").isin(*types))
-        parts.append(METHODS[method](s, p).withColumn("method", F.lit(method)))
+        parts.append(predict_points(method, s, p).select(
+            *POINT_KEYS, "n_history", "prediction",
+            F.lit(method if isinstance(method, str) else type(method).__name__).alias("method")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -327,9 +417,10 @@ def forecast_by_method(series: DataFrame, points: DataFrame,
 
 
 def forecast_requests(history: DataFrame, requests: DataFrame,
-                      method_by_type: dict[str, str] | None = None) -> DataFrame:
+                      method_by_type: dict[str, str | SeriesModel] | None = None) -> DataFrame:
     """One row per request with a value per event type; 0.0 where no answer.
 
+    ``method_by_type`` gives each event type the name of a method or an own model.
     ``has_history`` tells whether the request's exact box occurs in the
     history. Boxes match by their exact four values.
     """
@@ -358,18 +449,20 @@ def backtest_split(history: DataFrame, holdout_start: str = "2016-01-01",
     return train, scored
 
 
-def score_methods(train: DataFrame, scored: DataFrame, methods: dict[str, list[str]]
-                  ) -> DataFrame:
+def score_methods(train: DataFrame, scored: DataFrame, methods: dict[str, list[str]],
+                  own: dict[str, DataFrame] | None = None) -> DataFrame:
     """Every scored row with each requested method's prediction (0.0 fallback).
 
-    ``methods`` maps a method name to the event types it is scored on.
+    ``methods`` maps a method name to the event types it is scored on; predictions
+    at the scored points that exist already are given by method name in ``own``.
     Returns scored rows with ``method``, ``prediction`` and ``fallback``.
     """
     parts = []
     for method, types in methods.items():
         s = train.filter(F.col("event_type").isin(*types))
         rows = scored.filter(F.col("event_type").isin(*types))
-        pred = METHODS[method](s, rows).select(*POINT_KEYS, "prediction")
+        found = own[method] if own and method in own else METHODS[method](s, rows)
+        pred = found.select(*POINT_KEYS, "prediction")
         part = (rows.join(pred, POINT_KEYS, "left")
                 .withColumn("fallback", F.col("prediction").isNull())
                 .withColumn("prediction", F.coalesce("prediction", F.lit(0.0)))

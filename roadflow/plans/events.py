@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow import BOX_COLS, EVENT_TYPES
 from roadflow.functions.boxes import box_key
 from roadflow.operators import events as E
 from roadflow.operators import forecast as FC
-from roadflow.session import run_folder
+from roadflow.session import materialize, run_folder
 from roadflow.sources import tables, textfiles
 
 # Column order of the legacy forecast lines (the order the types were first
@@ -135,6 +135,31 @@ def forecast_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("best", F.col("method") == F.col("_b.method")).drop("_b"))
 
 
+def own_model_backtest(spark: SparkSession, data_dir: str, model: FC.SeriesModel | None = None,
+                       failures_path: str | None = None) -> DataFrame:
+    """Hold-out error of an own forecast model per event type, beside the built-in methods.
+
+    ``model`` has ``fit(x, y)`` and ``predict(x)`` on (year, month) rows; without one, the
+    mean of each month over the years is tried. Points that it could not answer
+    count as 0.0 and are written to ``failures_path`` with the reason.
+    """
+    train, scored = FC.backtest_split(tables.read_box_history(spark, data_dir))
+    answers = materialize(FC.forecast_own(train, scored, model or FC.SeasonalMean()))
+    (answers.where("error IS NOT NULL").select(*FC.POINT_KEYS, "n_history", "error")
+     .write.parquet(failures_path or run_folder(spark, "own-model-failures")))
+    methods = {m: list(EVENT_TYPES) for m in ("own", "linear", "knn", "svr")}
+    rows = FC.score_methods(train, scored, methods, {"own": answers})
+    error = F.abs(F.col("event_count") - F.col("prediction"))
+
+    def of(method: str, value: Column) -> Column:
+        return F.when(F.col("method") == method, value)
+
+    return rows.groupBy("event_type").agg(
+        F.count(of("own", F.lit(1))).alias("n_scored"),
+        F.count(F.when(F.col("fallback"), of("own", F.lit(1)))).alias("n_failed"),
+        *(F.avg(of(m, error)).alias(f"{m}_mae") for m in methods))
+
+
 def trial_slice(spark: SparkSession, data_dir: str, offset: int = 10, n: int = 10) -> DataFrame:
     """Requests at positions offset+1 .. offset+n in trial order."""
     return tables.read_trials(spark, data_dir).orderBy("trial_id").offset(offset).limit(n)
