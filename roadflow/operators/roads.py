@@ -194,47 +194,11 @@ def per_type_prediction(models: dict[str, np.ndarray], terms: list[Column]) -> C
     return out
 
 
-def inducing_points(training: DataFrame) -> np.ndarray:
-    """Inducing inputs for the sparse Gaussian process: for every observed
-    (lanes, month of year) pair, the mean segment length of that lane count.
-    Their number is bounded by the distinct lane counts times twelve."""
-    rows = (training.groupBy("lanes", "month_of_year")
-            .agg(F.avg("length_miles").alias("length_miles")).collect())
-    return np.array(sorted((r["length_miles"], r["lanes"], r["month_of_year"]) for r in rows),
-                    dtype=float)
-
-
-def rbf_features(points: np.ndarray, scales: np.ndarray, length_scale: float) -> list[Column]:
-    """Kernel columns k(x, z_j) = exp(-|(x - z_j) / s|^2 / (2 l^2))."""
-    out = []
-    for z in points:
-        sq = F.lit(0.0)
-        for c, zc, s in zip(SEGMENT_FEATURES, z, scales):
-            sq = sq + F.pow((F.col(c).cast("double") - F.lit(float(zc))) / F.lit(float(s)), 2)
-        out.append(F.exp(-sq / F.lit(2 * length_scale ** 2)))
-    return out
-
+def typical_segments(training: DataFrame) -> np.ndarray:
+    """For every observed lane count and month of year, the mean segment length of that lane count.
 
-def fit_sparse_gp(training: DataFrame, length_scale: float = 1.0, noise: float = 1.0):
-    """Subset-of-regressors Gaussian process per event type.
-
-    With inducing inputs Z and kernel features Phi = K(X, Z), the posterior
-    mean weights solve ``(noise * K_ZZ + Phi^T Phi) a = Phi^T y``; Phi^T Phi and
-    Phi^T y come from the distributed R factor of ``[Phi | y]`` per type
-    (Quinonero-Candela and Rasmussen, 2005). Returns the inducing inputs, the
-    feature scales and a weight vector per type.
+    Their number is bounded by the distinct lane counts times twelve.
     """
-    z = inducing_points(training)
-    sd = training.agg(*[F.stddev_pop(c).alias(c) for c in SEGMENT_FEATURES]).first()
-    scales = np.array([sd[c] or 1.0 for c in SEGMENT_FEATURES], dtype=float)
-    phi = rbf_features(z, scales, length_scale)
-    zs = z / scales
-    kzz = np.exp(-((zs[:, None, :] - zs[None, :, :]) ** 2).sum(axis=2) / (2 * length_scale ** 2))
-    factors = grouped_r_factors(training, [*phi, F.col("event_count")], F.col("event_type"))
-    m = len(z)
-    weights = {}
-    for t, (_, r) in factors.items():
-        r_x, r_y, _ = split_xy(r, m)
-        a, *_ = np.linalg.lstsq(noise * kzz + r_x.T @ r_x, r_x.T @ r_y, rcond=None)
-        weights[t] = a
-    return z, scales, weights
+    rows = (training.groupBy("lanes", "month_of_year")
+            .agg(F.avg("length_miles").alias("length_miles")).collect())
+    return np.array(sorted((r["length_miles"], r["lanes"], r["month_of_year"]) for r in rows), dtype=float)

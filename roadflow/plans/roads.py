@@ -9,6 +9,7 @@ from roadflow import BOX_COLS, EVENT_TYPES
 from roadflow.functions.geodesic import METERS_PER_MILE, destination
 from roadflow.operators import events as E
 from roadflow.operators import forecast as FC
+from roadflow.operators import gaussian_process as GP
 from roadflow.operators import roads as RD
 from roadflow.operators.regression import linear_expression
 from roadflow.session import materialize
@@ -190,13 +191,20 @@ def segment_forecast_backtest(spark: SparkSession, data_dir: str, holdout_start:
 
 
 def forecast_segment_events_gp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same per-box sums with a sparse Gaussian-process model per type."""
+    """The same per-box sums by a Gaussian process per type, with their standard deviations.
+
+    The kernel's length scale, its height and the noise are those that make the
+    training counts most likely. ``<type>_sd`` is that of the number of events
+    to be counted in the box, so it covers the noise as well.
+    """
     training = materialize(_segment_training(spark, data_dir).filter(F.col("lanes").isNotNull()))
-    z, scales, weights = RD.fit_sparse_gp(training)
-    phi = RD.rbf_features(z, scales, 1.0)
-    scored = _trial_segments(spark, data_dir, training).withColumn(
-        "prediction", RD.per_type_prediction(weights, phi))
-    return _sum_per_trial(spark, data_dir, scored)
+    process = GP.fit_process(training, list(RD.SEGMENT_FEATURES), "event_count", "event_type",
+                             RD.typical_segments(training))
+    segments = _trial_segments(spark, data_dir, training).filter(F.col("event_type") == EVENT_TYPES[0])
+    sums = GP.predict_sums(segments, process, "trial_id", EVENT_TYPES)
+    columns = [*EVENT_TYPES, *(f"{t}_sd" for t in EVENT_TYPES)]
+    return tables.read_trials(spark, data_dir).select("trial_id").join(sums, "trial_id", "left").select(
+        "trial_id", *(F.coalesce(c, F.lit(0.0)).alias(c) for c in columns))
 
 
 def run_ingest_map_extract(spark: SparkSession, input_dir: str, output_dir: str) -> None:
