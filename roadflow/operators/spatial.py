@@ -67,6 +67,35 @@ def _columns_of(row: Column, cell_deg: float) -> Column:
     return F.greatest(F.floor(F.cos(F.radians(farthest)) * F.lit(360.0 / cell_deg)), F.lit(1)).cast("long")
 
 
+def with_own_cell(df: DataFrame, lat: str, lon: str, cell_deg: float, row: str = "_cy", column: str = "_cx") -> DataFrame:
+    """The located rows of ``df`` with the one cell that each lies in.
+
+    Rows of the grid wrap around at longitude 180 and have fewer cells toward the poles.
+    """
+    around = _columns_of(F.col(row), cell_deg)
+    return (df.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+            .withColumn(row, cell_of(F.col(lat), cell_deg))
+            .withColumn(column, F.pmod(F.floor((F.col(lon) + 180) * around / 360), around)))
+
+
+def with_reached_cells(df: DataFrame, lat_col: str, lon_col: str, radius_m: float, cell_deg: float) -> DataFrame:
+    """The located rows of ``df``, once for each cell ``(_cy, _cx)`` that a point within ``radius_m`` can lie in."""
+    lat, lon = F.col(lat_col), F.col(lon_col)
+    dlat = radius_m / _MIN_M_PER_DEG_LAT * 1.001
+    # The farthest longitude on a circle around a point; a circle around a pole has them all.
+    reach = F.sin(F.lit(min(radius_m * 1.001 / _SMALLEST_RADIUS_M, 1.57))) / F.cos(F.radians(lat))
+    dlon = F.when(F.abs(lat) + F.lit(2 * dlat) >= 90, F.lit(180.0)).otherwise(
+        F.degrees(F.asin(F.least(reach, F.lit(1.0)))) * F.lit(1.01))
+    count = F.col("_n")
+    first = F.floor((lon - dlon + 180) * count / 360)
+    last = F.least(F.floor((lon + dlon + 180) * count / 360), first + count - 1)
+    return (df.filter(lat.isNotNull() & lon.isNotNull())
+            .withColumn("_cy", F.explode(cells_between(lat - F.lit(dlat), lat + F.lit(dlat), cell_deg)))
+            .withColumn("_n", _columns_of(F.col("_cy"), cell_deg))
+            .withColumn("_cx", F.explode(F.sequence(first, last)))
+            .withColumn("_cx", F.pmod("_cx", "_n")).drop("_n"))
+
+
 def pairs_within(probes: DataFrame, targets: DataFrame, radius_m: float,
                  probe_lat: str, probe_lon: str, target_lat: str, target_lon: str,
                  keys: tuple[tuple[str, str], ...] = (), cell_deg: float | None = None,
@@ -75,33 +104,14 @@ def pairs_within(probes: DataFrame, targets: DataFrame, radius_m: float,
 
     Targets get one grid cell; each probe is expanded to the cells that its
     radius can reach, so the exact distance is computed only for nearby
-    candidates. Rows of the grid wrap around at longitude 180 and have fewer
-    cells toward the poles. ``keys`` adds equality column pairs ``(probe_col,
-    target_col)`` (for example road and direction). The result has both sides'
-    columns and ``meters``. Column names of the two sides must not clash.
+    candidates. ``keys`` adds equality column pairs ``(probe_col, target_col)``
+    (for example road and direction). The result has both sides' columns and
+    ``meters``. Column names of the two sides must not clash.
     """
     if cell_deg is None:
         cell_deg = max(radius_m / _MIN_M_PER_DEG_LAT, 1e-3)
-    lat, lon = F.col(probe_lat), F.col(probe_lon)
-    dlat = radius_m / _MIN_M_PER_DEG_LAT * 1.001
-    # The farthest longitude on a circle around a point; a circle around a pole has them all.
-    reach = F.sin(F.lit(min(radius_m * 1.001 / _SMALLEST_RADIUS_M, 1.57))) / F.cos(F.radians(lat))
-    dlon = F.when(F.abs(lat) + F.lit(2 * dlat) >= 90, F.lit(180.0)).otherwise(
-        F.degrees(F.asin(F.least(reach, F.lit(1.0)))) * F.lit(1.01))
-    count = F.col("_n")
-    first = F.floor((lon - dlon + 180) * count / 360)
-    last = F.least(F.floor((lon + dlon + 180) * count / 360), first + count - 1)
-    keyed_probes = (probes.filter(lat.isNotNull() & lon.isNotNull())
-                    .withColumn("_cy", F.explode(cells_between(lat - F.lit(dlat), lat + F.lit(dlat), cell_deg)))
-                    .withColumn("_n", _columns_of(F.col("_cy"), cell_deg))
-                    .withColumn("_cx", F.explode(F.sequence(first, last)))
-                    .withColumn("_cx", F.pmod("_cx", "_n")).drop("_n"))
-    target_row = F.col("_tcy")
-    keyed_targets = (targets.filter(F.col(target_lat).isNotNull() & F.col(target_lon).isNotNull())
-                     .withColumn("_tcy", cell_of(F.col(target_lat), cell_deg))
-                     .withColumn("_tcx", F.pmod(
-                         F.floor((F.col(target_lon) + 180) * _columns_of(target_row, cell_deg) / 360),
-                         _columns_of(target_row, cell_deg))))
+    keyed_probes = with_reached_cells(probes, probe_lat, probe_lon, radius_m, cell_deg)
+    keyed_targets = with_own_cell(targets, target_lat, target_lon, cell_deg, "_tcy", "_tcx")
     cond = [F.col("_cy") == F.col("_tcy"), F.col("_cx") == F.col("_tcx")]
     cond += [F.col(a) == F.col(b) for a, b in keys]
     candidates = keyed_probes.join(keyed_targets, cond).drop("_cy", "_cx", "_tcy", "_tcx")

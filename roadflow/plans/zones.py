@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadflow.operators import network, roads
 from roadflow.operators import zones as Z
 from roadflow.session import run_folder
 from roadflow.sources import tables, textfiles
@@ -29,6 +30,13 @@ def zone_neighbor_distance_lists(spark: SparkSession, data_dir: str) -> DataFram
     return Z.neighbor_distance_lists(zone_neighbor_edges(spark, data_dir))
 
 
+def zone_road_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbor zones less than 10 miles apart along major roads, with both distances."""
+    ways = tables.read_map_ways(spark, data_dir)
+    positions = roads.way_positions(ways, tables.read_map_nodes(spark, data_dir))
+    return network.zone_road_distances(zone_table(spark, data_dir), ways.where(roads.is_major()), positions)
+
+
 def neighbor_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the neighbor file and read it back as (zone_id, neighbor_id) edges."""
     path = run_folder(spark, "neighbor-file")
