@@ -1,11 +1,14 @@
-"""Traffic around events, traffic on road segments, and detectors stuck on one value."""
+"""Traffic around events and along roads, and detectors that are stuck or drift."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.functions.geodesic import METERS_PER_MILE
+from roadflow.functions.geodesic import METERS_PER_MILE, geodesic_miles
 from roadflow.functions.wallclock import measurement_instant_seconds
 from roadflow.operators.quality import dedupe_within_groups
 from roadflow.operators.roads import nearest_road
@@ -99,6 +102,99 @@ def event_flow_impact(events: DataFrame, valid: DataFrame, zones: DataFrame, max
         *(mean("flow", "n", side) for side in sides), *(mean("speed", "n_speed", side) for side in sides))
 
 
+def event_lane_state(events: DataFrame, valid: DataFrame, lanes: DataFrame, max_miles: float = 1.0) -> DataFrame:
+    """The last valid reading of every lane near an event in the hour up to its beginning.
+
+    Lanes count strictly within ``max_miles``. Of readings at the same time the larger
+    ``reading_id`` counts. Events are put between a lane's readings in order of time,
+    hour by hour, and take over the last one before them, so an event never meets
+    more than one reading of each of the two hours that it reaches into.
+    """
+    near = pairs_within(
+        lanes.select("lane_id", F.col("latitude").alias("l_latitude"), F.col("longitude").alias("l_longitude")),
+        events.select("event_id", "event_type", "created_tstamp", "latitude", "longitude"),
+        max_miles * METERS_PER_MILE, "l_latitude", "l_longitude", "latitude", "longitude", inclusive=False)
+    asked = near.select(
+        "lane_id", F.col("created_tstamp").alias("at"), F.explode(F.array(F.lit(0), F.lit(1))).alias("ago"),
+        F.struct("event_id", "event_type", (F.col("meters") / METERS_PER_MILE).alias("miles"), "created_tstamp").alias("event"),
+    ).select("lane_id", "at", (_hour_number(F.col("at")) - F.col("ago")).alias("hour"), "event")
+    seen = valid.select("lane_id", F.col("measured_local").alias("at"), _hour_number(F.col("measured_local")).alias("hour"),
+                        F.struct("measured_local", "reading_id", "flow", "speed").alias("reading"))
+    in_hour = Window.partitionBy("lane_id", "hour").orderBy("at", F.col("event").isNotNull(), "reading.reading_id")
+    last = seen.unionByName(asked, allowMissingColumns=True).withColumn(
+        "reading", F.last("reading", ignorenulls=True).over(in_hour)).where(
+        "event IS NOT NULL AND reading.measured_local >= event.created_tstamp - INTERVAL 1 HOUR")
+    return last.groupBy("event.event_id", "lane_id").agg(
+        F.first("event").alias("event"), F.max("reading").alias("reading")).select(
+        "event_id", "lane_id", "event.event_type", "event.miles", "reading.reading_id", "reading.measured_local",
+        "reading.flow", "reading.speed")
+
+
+def best_split(levels: list[int], side: int) -> tuple[int, float, float, float]:
+    """Where two means describe ``levels`` best, those means, and the share of the variance they explain.
+
+    Each side has at least ``side`` levels; the earliest of equally good splits counts. Whole
+    numbers decide, so no tie is broken by rounding.
+    """
+    n, total = len(levels), sum(levels)
+    best, left = (0, 1, 0, 0), sum(levels[:side - 1])
+    for at in range(side, n - side + 1):
+        left += levels[at - 1]
+        # Between-side variance times n: the square of this number over both sides' sizes.
+        apart, sizes = (left * (n - at) - (total - left) * at) ** 2, at * (n - at)
+        if apart * best[1] > best[0] * sizes or at == side:
+            best = apart, sizes, at, left
+    apart, sizes, at, left = best
+    return at, left / at, (total - left) / (n - at), apart / (sizes * (n * sum(x * x for x in levels) - total ** 2))
+
+
+def lane_flow_shifts(usable: DataFrame, side_days: int = 7) -> DataFrame:
+    """The date that best splits each lane's daily median flows into two levels.
+
+    Lanes with fewer than twice ``side_days`` days, or with the same median on all
+    of them, have no row. Only a lane's daily medians are brought together.
+    """
+    median = F.median("flow")
+    days = usable.where("flow >= 0").groupBy("lane_id", "reading_date").agg((median * 2).cast("long").alias("twice"))
+    lanes = days.groupBy("lane_id").agg(F.sort_array(F.collect_list(F.struct("reading_date", "twice"))).alias("days")).where(
+        (F.size("days") >= 2 * side_days) & (F.array_min("days.twice") < F.array_max("days.twice")))
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for lane, days in zip(batch["lane_id"], batch["days"]):
+                at, before, after, explained = best_split([int(d["twice"]) for d in days], side_days)
+                rows.append((lane, len(days), days[at]["reading_date"], before / 2, after / 2, explained))
+            yield pd.DataFrame(rows, columns=["lane_id", "n_days", "shift_date", "level_before", "level_after", "explained"])
+
+    return lanes.mapInPandas(
+        split, "lane_id long, n_days long, shift_date date, level_before double, level_after double, explained double")
+
+
+def road_travel_times(zones: DataFrame, valid: DataFrame) -> DataFrame:
+    """Hourly travel time along each road and direction, from the speeds at its zones.
+
+    Zones follow each other in the direction of travel. A link between two of them is
+    timed in the hours in which both have a speed; sums cover the timed links only.
+    """
+    ahead = (F.when(F.col("direction") == "north", F.col("latitude")).when(F.col("direction") == "south", -F.col("latitude"))
+             .when(F.col("direction") == "east", F.col("longitude")).when(F.col("direction") == "west", -F.col("longitude")))
+    road = Window.partitionBy("road", "direction")
+    in_order = road.orderBy("ahead", "zone_id")
+    links = (zones.where("latitude IS NOT NULL AND longitude IS NOT NULL").withColumn("ahead", ahead).where("ahead IS NOT NULL")
+             .select("*", *(F.lead(c).over(in_order).alias(f"next_{c}") for c in ("zone_id", "latitude", "longitude")))
+             .where("next_zone_id IS NOT NULL").withColumn("n_links", F.count("*").over(road))
+             .withColumn("length", geodesic_miles("latitude", "longitude", "next_latitude", "next_longitude"))
+             .select("road", "direction", "n_links", "length", "zone_id", "next_zone_id"))
+    speeds = valid.where("speed > 0").groupBy(
+        "zone_id", "reading_date", F.floor(F.col("minute_of_day") / 60).cast("int").alias("hour")).agg(F.avg("speed").alias("speed"))
+    following = speeds.select(F.col("zone_id").alias("next_zone_id"), "reading_date", "hour", F.col("speed").alias("next_speed"))
+    timed = links.join(speeds, "zone_id").join(following, ["next_zone_id", "reading_date", "hour"])
+    return timed.groupBy("road", "direction", "reading_date", "hour").agg(
+        F.first("n_links").alias("n_links"), F.count("*").alias("n_timed"), F.sum("length").alias("miles"),
+        F.sum(60 * F.col("length") / ((F.col("speed") + F.col("next_speed")) / 2)).alias("minutes"))
+
+
 def segment_traffic_profile(segments: DataFrame, positions: DataFrame, lanes: DataFrame, valid: DataFrame,
                             max_miles: float = 0.25) -> DataFrame:
     """Detector lanes, valid readings, mean flow and mean speed of each road segment.

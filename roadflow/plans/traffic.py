@@ -28,6 +28,24 @@ def event_flow_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         _valid(spark, data_dir, "measured_local", "speed"), zone_table(tables.read_lanes(spark, data_dir)))
 
 
+def event_lane_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic as an event begins: the last valid reading of every lane within a mile."""
+    return traffic.event_lane_state(
+        E.valid_events(tables.read_traffic_events(spark, data_dir)),
+        _valid(spark, data_dir, "measured_local", "speed"), tables.read_lanes(spark, data_dir))
+
+
+def lane_flow_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each lane's level changed most, to find detectors that drifted or were reset."""
+    return traffic.lane_flow_shifts(
+        quality.ingest_readings(tables.read_readings(spark, data_dir), tables.read_lanes(spark, data_dir)))
+
+
+def road_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly travel time along each road and direction, from the speeds that its detectors measure."""
+    return traffic.road_travel_times(zone_table(tables.read_lanes(spark, data_dir)), _valid(spark, data_dir, "speed"))
+
+
 def segment_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic that lane detectors measured on each major-road segment."""
     ways = tables.read_map_ways(spark, data_dir)
@@ -69,3 +87,26 @@ FROM near e JOIN valid v ON v.zone_id = e.zone_id
  AND v.measured_local >= e.created_tstamp - INTERVAL 1 HOUR AND v.measured_local < e.created_tstamp + INTERVAL 1 HOUR
 GROUP BY e.event_id, e.zone_id
 """
+
+# Over the lanes near events with their distances as the view ``near``, and the
+# valid readings as the view ``valid``.
+EVENT_LANE_STATE_SQL = """
+SELECT e.event_id, e.lane_id, e.event_type, e.miles, v.reading_id, v.measured_local, v.flow, v.speed
+FROM near e JOIN valid v ON v.lane_id = e.lane_id
+ AND v.measured_local BETWEEN e.created_tstamp - INTERVAL 1 HOUR AND e.created_tstamp
+QUALIFY row_number() OVER (PARTITION BY e.event_id, e.lane_id ORDER BY v.measured_local DESC, v.reading_id DESC) = 1
+"""
+
+# Over the links between consecutive zones with their lengths as the view ``links``,
+# and the valid readings as the view ``valid``.
+ROAD_TRAVEL_TIMES_SQL = """
+WITH s AS (
+  SELECT zone_id, reading_date, CAST(minute_of_day // 60 AS INT) AS hour, avg(speed) AS speed
+  FROM valid WHERE speed > 0 GROUP BY ALL
+)
+SELECT road, direction, a.reading_date, a.hour, any_value(n_links) AS n_links, count(*) AS n_timed,
+       sum(length) AS miles, sum(60 * length / ((a.speed + b.speed) / 2)) AS minutes
+FROM links JOIN s a ON a.zone_id = links.zone_id
+JOIN s b ON b.zone_id = links.next_zone_id AND b.reading_date = a.reading_date AND b.hour = a.hour
+GROUP BY road, direction, a.reading_date, a.hour
+"""

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from fractions import Fraction
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from roadflow import EVENT_TYPES
-from roadflow.functions.geodesic import METERS_PER_MILE, geodesic_meters
+from roadflow.functions.geodesic import METERS_PER_MILE, geodesic_meters, inverse_meters
 from roadflow.operators import roads as RD
 from roadflow.operators.zones import zone_table
 from roadflow.plans import cleaning, events, roads, traffic
@@ -108,3 +111,98 @@ def test_segment_backtest_by_lstsq(spark, sf001):
         total = parts.groupby("index").prediction.sum().reindex(rows["index"], fill_value=0.0)
         assert got.n_scored[t] == len(rows)
         assert np.isclose(got.mae[t], np.abs(rows[t].to_numpy(float) - total.to_numpy()).mean())
+
+
+def _with_valid(data_dir):
+    con = duck(data_dir)
+    con.execute("CREATE VIEW labeled AS " + cleaning.CLEAN_ZONE_READINGS_SQL)
+    con.execute("CREATE VIEW usable AS " + cleaning.INGEST_READINGS_SQL)
+    con.execute("CREATE VIEW valid AS SELECT u.* FROM usable u JOIN labeled l USING (reading_id) WHERE l.is_valid")
+    return con
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_lane_state_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    lanes = tables.read_lanes(spark, data_dir).where("latitude IS NOT NULL AND longitude IS NOT NULL").selectExpr(
+        "lane_id", "latitude AS a_lat", "longitude AS a_lon")
+    found = events.ingest_traffic_events(spark, data_dir).where("created_tstamp >= '2015-10-18'").where(
+        "created_tstamp < '2015-11-17'").selectExpr(
+        "event_id", "event_type", "created_tstamp", "latitude AS b_lat", "longitude AS b_lon")
+    con = _with_valid(data_dir)
+    con.register("near", _distances(spark, lanes, found).where("miles < 1").toPandas())
+    want = con.execute(traffic.EVENT_LANE_STATE_SQL).df()
+    assert len(want)
+    assert_same_rows(traffic.event_lane_state(spark, data_dir).toPandas(), want)
+
+
+def test_lane_state_at_the_edges_of_the_hour(spark):
+    from roadflow.operators.traffic import event_lane_state
+    at = lambda text: dt.datetime.fromisoformat(f"2015-11-01 {text}")
+    found = spark.createDataFrame([(1, "accidents", at("08:00:00"), 39.0, -77.0), (2, "accidents", at("08:30:00"), 39.0, -77.0)],
+                                  "event_id long, event_type string, created_tstamp timestamp_ntz, latitude double, longitude double")
+    lanes = spark.createDataFrame([(n, 39.0, -77.0) for n in range(1, 6)] + [(9, None, -77.0)],
+                                  "lane_id long, latitude double, longitude double")
+    rows = [(1, 10, "07:00:00"), (2, 11, "06:59:59"), (3, 12, "08:00:00"), (3, 13, "08:00:00"), (3, 14, "08:00:01"),
+            (4, 15, "07:45:00"), (4, 16, "07:50:00"), (9, 17, "07:50:00")]
+    valid = spark.createDataFrame([(lane, i, at(t), None, -1.0) for lane, i, t in rows],
+                                  "lane_id long, reading_id long, measured_local timestamp_ntz, flow int, speed double")
+    got = {(r.event_id, r.lane_id): r.reading_id for r in event_lane_state(found, valid, lanes).collect()}
+    assert got == {(1, 1): 10, (1, 3): 13, (1, 4): 16, (2, 3): 14, (2, 4): 16}
+
+
+def test_best_split_equals_trying_all():
+    from roadflow.operators.traffic import best_split
+    rng = np.random.default_rng(8)
+    for n in (14, 15, 30):
+        for high in (2, 4, 1000):
+            levels = [int(v) for v in rng.integers(0, high, n)]
+            levels[0] = levels[-1] + 1
+
+            def error(at):
+                return sum(sum((x - Fraction(sum(part), len(part))) ** 2 for x in part) for part in (levels[:at], levels[at:]))
+
+            want = min(range(7, n - 6), key=error)
+            at, before, after, explained = best_split(levels, 7)
+            whole = sum((x - Fraction(sum(levels), n)) ** 2 for x in levels)
+            assert at == want and explained == pytest.approx(float(1 - error(want) / whole), abs=1e-12)
+            assert (before, after) == (sum(levels[:at]) / at, sum(levels[at:]) / (n - at))
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_lane_shifts_equal_trying_all_days(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    con = duck(data_dir)
+    days = con.execute(f"""SELECT lane_id, reading_date, median(flow) AS level FROM ({cleaning.INGEST_READINGS_SQL})
+                           WHERE flow >= 0 GROUP BY ALL ORDER BY ALL""").df()
+    want = {}
+    for lane, g in days.groupby("lane_id"):
+        x = g.level.to_numpy()
+        if len(x) >= 14 and len(set(x)) > 1:
+            errors = [len(a) * a.var() + len(b) * b.var() for a, b in ((x[:i], x[i:]) for i in range(7, len(x) - 6))]
+            best = min(errors)
+            want[lane] = len(x), {g.reading_date.iloc[i + 7].date() for i, e in enumerate(errors) if e < best + 1e-6}, 1 - best / (len(x) * x.var())
+    got = traffic.lane_flow_shifts(spark, data_dir).collect()
+    assert {r.lane_id for r in got} == set(want)
+    for r in got:
+        n, dates, explained = want[r.lane_id]
+        assert r.n_days == n and r.shift_date == min(dates) and r.explained == pytest.approx(explained, abs=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_travel_times_match_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    links = []
+    zones = zone_table(tables.read_lanes(spark, data_dir)).where("latitude IS NOT NULL").toPandas()
+    for (road, direction), g in zones.groupby(["road", "direction"]):
+        axis = {"north": g.latitude, "south": -g.latitude, "east": g.longitude, "west": -g.longitude}.get(direction)
+        if axis is not None:
+            g = g.assign(axis=axis).sort_values(["axis", "zone_id"])
+            length = inverse_meters(*(g[c].to_numpy()[s] for s in (slice(None, -1), slice(1, None))
+                                      for c in ("latitude", "longitude"))) / METERS_PER_MILE
+            links += [(road, direction, len(g) - 1, *link) for link in zip(g.zone_id, g.zone_id[1:], length)]
+    con = _with_valid(data_dir)
+    con.register("links", pd.DataFrame(links, columns=["road", "direction", "n_links", "zone_id", "next_zone_id", "length"]))
+    want = con.execute(traffic.ROAD_TRAVEL_TIMES_SQL).df()
+    assert len(want)
+    assert_same_rows(traffic.road_travel_times(spark, data_dir).toPandas(), want, digits=4)
