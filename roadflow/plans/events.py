@@ -9,6 +9,7 @@ from roadflow import BOX_COLS, EVENT_TYPES
 from roadflow.functions.boxes import box_key
 from roadflow.operators import events as E
 from roadflow.operators import forecast as FC
+from roadflow.operators import hotspots
 from roadflow.session import materialize, run_folder
 from roadflow.sources import tables, textfiles
 
@@ -28,6 +29,11 @@ def event_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.event_monthly_totals(ingest_traffic_events(spark, data_dir))
 
 
+def event_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places where events of one type pile up over the years, with their size and location."""
+    return hotspots.event_hot_spots(ingest_traffic_events(spark, data_dir))
+
+
 def events_in_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each located event matched to every requested box that contains it."""
     ev = (tables.read_traffic_events(spark, data_dir)
