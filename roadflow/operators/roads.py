@@ -88,22 +88,27 @@ def referenced_nodes(positions: DataFrame) -> DataFrame:
                                     F.first("longitude").alias("n_longitude")))
 
 
-def nearest_road(points: DataFrame, positions: DataFrame, max_miles: float = 0.25,
-                 key: str = "event_id") -> DataFrame:
+def roads_in_reach(points: DataFrame, positions: DataFrame, max_miles: float = 0.25,
+                   key: str = "event_id", carry: tuple[str, ...] = ()) -> DataFrame:
     """The referenced node nearest each point within ``max_miles`` and its way.
 
     Nodes, the smaller side, are expanded to the grid cells that the radius can
     reach and a point has one cell; ties in distance go to the smaller node.
-    Points with no node in range get nulls.
+    Points with no node in range have no row, and copies of a point share one.
+    ``carry`` names further columns of the points to keep.
     """
     nodes = referenced_nodes(positions)
-    pts = points.select(key, "latitude", "longitude")
-    pairs = pairs_within(nodes, pts, max_miles * METERS_PER_MILE, "n_latitude", "n_longitude",
-                         "latitude", "longitude")
-    best = pairs.groupBy(key).agg(F.min(F.struct("meters", "node_id", "way_id")).alias("_b"))
-    return (pts.select(key).join(best, key, "left")
-            .select(key, F.col("_b.node_id").alias("node_id"), F.col("_b.way_id").alias("way_id"),
-                    (F.col("_b.meters") / F.lit(METERS_PER_MILE)).alias("miles")))
+    pairs = pairs_within(nodes, points.select(key, *carry, "latitude", "longitude"), max_miles * METERS_PER_MILE,
+                         "n_latitude", "n_longitude", "latitude", "longitude")
+    best = pairs.groupBy(key, *carry).agg(F.min(F.struct("meters", "node_id", "way_id")).alias("_b"))
+    return best.select(key, *carry, F.col("_b.node_id").alias("node_id"), F.col("_b.way_id").alias("way_id"),
+                       (F.col("_b.meters") / F.lit(METERS_PER_MILE)).alias("miles"))
+
+
+def nearest_road(points: DataFrame, positions: DataFrame, max_miles: float = 0.25,
+                 key: str = "event_id") -> DataFrame:
+    """``roads_in_reach`` with a row for every point; those with no node in range get nulls."""
+    return points.select(key).join(roads_in_reach(points, positions, max_miles, key), key, "left")
 
 
 def is_major() -> Column:

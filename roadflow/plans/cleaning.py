@@ -93,7 +93,7 @@ def neighbor_outliers_after_negative_check(spark: SparkSession, data_dir: str) -
     parsed = quality.parse_readings(readings, lanes).filter(
         F.col("problem").isNull() & F.col("flow").isNotNull())
     labeled = materialize(quality.flag_negative_flow(
-        parsed.select(*quality.CHECK_COLUMNS).dropDuplicates(["reading_id"])))
+        quality.dedupe_within_groups(parsed.select(*quality.CHECK_COLUMNS), quality.ZONE_MINUTE)))
     return quality.flag_neighbor_outliers(labeled, _edges(spark, data_dir)).select(*LABELS)
 
 
@@ -112,21 +112,15 @@ def neighborhood_flow_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_labeled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the zone-checked readings as legacy text lines and read them back."""
     readings, lanes = _inputs(spark, data_dir)
-    labeled = quality.labeled_zone_readings(readings, lanes)
-    full = _legacy_frame(labeled, readings, lanes)
     path = run_folder(spark, "labeled-lines")
-    textfiles.write_labeled_lines(full, path)
+    textfiles.write_labeled_lines(_legacy_frame(readings, lanes), path)
     return textfiles.read_labeled_lines(spark, path)
 
 
-def _legacy_frame(labeled: DataFrame, readings: DataFrame, lanes: DataFrame) -> DataFrame:
-    """Labels joined back to the raw measurement text and the lane inventory."""
-    raw = readings.select("reading_id", "measurement_start", "speed", "occupancy", "quality")
-    inventory = lanes.drop("zone_id", "lane_number")
-    return (labeled.select("reading_id", "lane_id", "zone_id", "lane_number", "flow",
-                           "is_valid", "reason")
-            .join(raw.dropDuplicates(["reading_id"]), "reading_id")
-            .join(inventory, "lane_id", "left"))
+def _legacy_frame(readings: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Zone-checked readings with their raw measurement text and the lane inventory."""
+    labeled = quality.labeled_zone_readings(readings, lanes, carry=("measurement_start", "speed", "occupancy", "quality"))
+    return labeled.join(lanes.drop("zone_id", "lane_number"), "lane_id", "left")
 
 
 def train_flow_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,11 +105,9 @@ def segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def _segment_training(spark: SparkSession, data_dir: str) -> DataFrame:
     ways, positions = _map(spark, data_dir)
     segments = RD.segment_features(ways, positions)
-    events = E.classify_events(_located_events(spark, data_dir)).filter(
-        F.col("event_type").isin(*EVENT_TYPES))
-    nearest = RD.nearest_road(events, positions).filter(F.col("way_id").isNotNull())
-    event_ways = (events.select("event_id", "event_type", F.col("event_month").alias("month"))
-                  .join(nearest.select("event_id", "way_id"), "event_id"))
+    events = E.classify_events(tables.read_traffic_events(spark, data_dir)).where(F.col("event_type").isin(*EVENT_TYPES))
+    event_ways = RD.roads_in_reach(events.withColumn("month", F.col("event_month")), positions,
+                                   carry=("event_type", "month"))
     return RD.segment_monthly_event_counts(segments, event_ways)
 
 

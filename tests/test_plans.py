@@ -52,8 +52,21 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     assert "PushedFilters: [IsNotNull(flow)]" in text
 
 
+def shuffles(text: str) -> int:
+    return len([line for line in text.splitlines() if line.strip().startswith("(") and "Exchange" in line
+                and "Broadcast" not in line])
+
+
 def test_zone_check_shuffles_readings_once(spark, sf001):
-    text = plan_text(cleaning.clean_zone_readings(spark, sf001))
-    exchanges = [line for line in text.splitlines() if line.strip().startswith("(") and "Exchange" in line
-                 and "Broadcast" not in line]
-    assert len(exchanges) == 1, exchanges
+    assert shuffles(plan_text(cleaning.clean_zone_readings(spark, sf001))) == 1
+    readings, lanes = cleaning._inputs(spark, sf001)
+    assert shuffles(plan_text(cleaning._legacy_frame(readings, lanes))) == 1
+
+
+def test_reports_that_copies_cannot_change_do_not_shuffle_readings(spark, sf001):
+    assert shuffles(plan_text(reports.approx_distinct_reporting_lanes(spark, sf001))) == 1
+
+
+def test_segment_counts_read_the_events_once(spark, sf001):
+    text = plan_text(roads.segment_monthly_event_counts(spark, sf001))
+    assert text.count("traffic_events.parquet") == 1
