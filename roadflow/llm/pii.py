@@ -11,6 +11,7 @@ starts again at every letter of a long run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +43,9 @@ KINDS = (
 )
 #: Letters before and after a span in which context words count, and what they add to its score.
 NEARBY, BONUS = 40, 0.3
+#: Matches that are placed at a time. Spark copies an array or a text for each part that
+#: joins it, so long ones are put together from groups.
+GROUP = 256
 
 
 def _confirmed(kind: str, value: Column) -> Column:
@@ -64,30 +68,58 @@ def _confirmed(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _groups(items: Column) -> Column:
+    """``items`` as an array of arrays with ``GROUP`` of them each."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / GROUP).cast("int")),
+                       lambda i: F.slice(items, i * GROUP + 1, GROUP))
+
+
 def _located(text: Column, kind: Kind, matches: Column) -> Column:
-    """Confirmed spans with start, end (exclusive, code points), value and score."""
+    """Confirmed spans with start, end (exclusive, code points), value and score; there must be a match."""
     between = F.split(text, kind.pattern, -1)
+    pairs = F.arrays_zip(F.slice(between, 1, F.size(matches)).alias("gap"), matches.alias("match"))
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    placed = F.aggregate(
-        F.arrays_zip(F.slice(between, 1, F.size(matches)).alias("gap"), matches.alias("match")),
-        F.struct(F.lit(0).alias("at"), none.alias("found")),
-        lambda acc, x: F.struct(
-            (acc["at"] + F.length(x["gap"]) + F.length(x["match"])).alias("at"),
-            F.when(_confirmed(kind.name, x["match"]), F.concat(acc["found"], F.array(F.struct(
-                (acc["at"] + F.length(x["gap"])).alias("start"),
-                (acc["at"] + F.length(x["gap"]) + F.length(x["match"])).alias("end"),
-                x["match"].alias("value"))))).otherwise(acc["found"]).alias("found")),
-        lambda acc: acc["found"])
-
-    def scored(span: Column) -> Column:
+
+    def length(group: Column) -> Column:
+        return F.aggregate(group, F.lit(0), lambda n, x: n + F.length(x["gap"]) + F.length(x["match"]))
+
+    def begun(groups: Column) -> Column:
+        """The groups with their place in the text and the text around them."""
+        begins = F.aggregate(
+            groups, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("all")),
+            lambda acc, g: F.struct((acc["at"] + length(g)).alias("at"), F.concat(acc["all"], F.array(acc["at"])).alias("all")),
+            lambda acc: acc["all"])
+        return F.transform(F.arrays_zip(groups.alias("group"), begins.alias("at")), lambda g: _bound(
+            F.greatest(g["at"] - NEARBY, F.lit(0)), lambda first: F.struct(
+                g["group"].alias("group"), g["at"].alias("at"), first.alias("first"),
+                F.substr(text, first + 1, g["at"] - first + length(g["group"]) + NEARBY).alias("around"))))
+
+    def placed(g: Column) -> Column:
+        return F.aggregate(
+            g["group"], F.struct(g["at"].alias("at"), none.alias("found")),
+            lambda acc, x: F.struct(
+                (acc["at"] + F.length(x["gap"]) + F.length(x["match"])).alias("at"),
+                F.when(_confirmed(kind.name, x["match"]), F.concat(acc["found"], F.array(F.struct(
+                    (acc["at"] + F.length(x["gap"])).alias("start"),
+                    (acc["at"] + F.length(x["gap"]) + F.length(x["match"])).alias("end"),
+                    x["match"].alias("value"))))).otherwise(acc["found"]).alias("found")),
+            lambda acc: acc["found"])
+
+    def scored(span: Column, g: Column) -> Column:
         first = F.greatest(span["start"] - NEARBY, F.lit(0))
-        around = F.concat_ws(" ", F.substr(text, first + 1, span["start"] - first),
-                             F.substr(text, span["end"] + 1, F.lit(NEARBY)))
+        around = F.concat_ws(" ", F.substr(g["around"], first - g["first"] + 1, span["start"] - first),
+                             F.substr(g["around"], span["end"] - g["first"] + 1, F.lit(NEARBY)))
         bonus = F.when(around.rlike(rf"(?i)\b(?:{kind.context})"), F.lit(BONUS)).otherwise(F.lit(0.0))
         return F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
                         span["value"].alias("value"), F.least(F.lit(1.0), F.lit(kind.score) + bonus).alias("score"))
 
-    return F.transform(placed, scored)
+    groups = _bound(pairs, lambda p: _bound(_groups(p), begun))
+    return F.flatten(F.transform(groups, lambda g: F.transform(placed(g), lambda span: scored(span, g))))
 
 
 def find_pii(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -97,7 +129,7 @@ def find_pii(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     overlap, those of different kinds may. Spans with a score under
     ``threshold`` are left out: a social security number needs a context word,
     the other kinds don't. A null or empty text has an empty array. All columns
-    are kept; a column ``pii`` of the input is replaced.
+    are kept; a column ``pii`` of the input is replaced. Repeated rows stay repeated.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,score:double>>")
@@ -111,26 +143,39 @@ def find_pii(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     return matched.select(*keep, F.filter(F.concat(*spans), lambda s: s["score"] >= threshold).alias("pii"))
 
 
+def _masked(text: Column, spans: Column) -> Column:
+    """``text`` with its spans, of which there is at least one, replaced by their kinds."""
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+
+    def replaced(done: Column, group: Column) -> Column:
+        """What is done so far with one more group of spans, cut from the stretch of text that they lie in."""
+        end = F.aggregate(group, done["at"], lambda at, s: F.greatest(at, s["end"]))
+        stretch = F.substr(text, done["at"] + 1, end - done["at"])
+        return _bound(stretch, lambda part: F.aggregate(
+            group, F.struct(done["at"].alias("at"), F.lit("").alias("out")),
+            lambda acc, s: F.struct(
+                F.greatest(acc["at"], s["end"]).alias("at"),
+                F.when(s["start"] >= acc["at"], F.concat(
+                    acc["out"], F.substr(part, acc["at"] - done["at"] + 1, s["start"] - acc["at"]), F.lit("<"),
+                    F.upper(s["kind"]), F.lit(">"))).otherwise(acc["out"]).alias("out")),
+            lambda acc: F.struct(acc["at"].alias("at"), F.concat(done["out"], acc["out"]).alias("out"))))
+
+    return F.aggregate(
+        _bound(ordered, _groups), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replaced,
+        lambda acc: F.concat(acc["out"], F.substr(text, acc["at"] + 1, F.length(text))))
+
+
 def mask_pii(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``docs`` with every span of personal data in ``text`` replaced by its kind, like ``<EMAIL>``.
 
-    Where spans overlap, the first stands for both. Rows and columns stay as
-    they are; ``n_chars``, if there is one, follows the new text. A null text
-    stays null.
+    Where spans overlap, the first stands for both. All rows, repeated ones included, and
+    all other columns stay as they are; ``n_chars``, if there is one, follows the new
+    text. A null text stays null.
     """
-    found = find_pii(docs, threshold)
-    text = F.col("text")
-    ordered = F.array_sort(F.transform("pii", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    masked = F.aggregate(
-        ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda acc, s: F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(s["start"] >= acc["at"], F.concat(
-                acc["out"], F.substr(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit("<"), F.upper(s["kind"]),
-                F.lit(">"))).otherwise(acc["out"]).alias("out")),
-        lambda acc: F.concat(acc["out"], F.substr(text, acc["at"] + 1, F.length(text))))
-    found = found.withColumn("text", F.when(F.size("pii") > 0, masked).otherwise(text))
-    if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.when(F.size("pii") > 0, F.length("text")).otherwise(F.col("n_chars"))
-                                 .cast(docs.schema["n_chars"].dataType))
-    return found.select(*docs.columns)
+    found = find_pii(docs.select(F.struct("*").alias("row"), "text"), threshold)
+    text, any_found = F.col("text"), F.size("pii") > 0
+    masked = found.select("row", any_found.alias("changed"), F.when(any_found, _masked(text, F.col("pii"))).otherwise(text).alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.when(F.col("changed"), F.length("text")).otherwise(F.col("row.n_chars"))
+           if "n_chars" in docs.columns else None}
+    return masked.select(*(
+        (new[c].cast(docs.schema[c].dataType) if c in new else F.col("row").getField(c)).alias(c) for c in docs.columns))

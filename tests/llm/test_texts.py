@@ -133,10 +133,10 @@ def test_checksums_context_and_masks(spark):
     spans = [[(s.kind, s.value) for s in r.pii] for r in find_pii(docs.withColumnRenamed("pii", "id")).orderBy("id").collect()]
     assert spans == [[("iban", "GB82 WEST 1234 5698 7654 32")], [("ssn", "123-45-6789")], [], [], [],
                      [("email", "a@b.cc"), ("card", "4111111111111111")]]
-    masked = mask_pii(docs.withColumnRenamed("pii", "id")).orderBy("id").collect()
+    masked = mask_pii(docs.withColumn("id", docs.pii)).orderBy("id").collect()
     assert [r.text for r in masked][1:] == ["ssn: <SSN>", "part 123-45-6789", None, "", "x +<CARD> <EMAIL>"]
     assert [r.n_chars for r in masked][1:] == [10, 5, None, 0, 17]
-    assert mask_pii(docs.withColumnRenamed("pii", "id").limit(0)).count() == 0
+    assert mask_pii(docs.limit(0)).count() == 0
 
 
 def test_licenses(spark):
@@ -204,3 +204,19 @@ def test_quality_of_odd_rows(spark):
     unknown = train_quality_model(docs, labels.limit(0))
     assert {r.score for r in score_quality(docs, unknown).collect()} == {0.5}
     assert score_quality(docs.limit(0), unknown).count() == 0
+
+
+def test_personal_data_in_long_lists(spark):
+    """Made-up texts with so many addresses that they are placed in several groups."""
+    sparse = "".join(f"line {i} é mail: user{i}@example{i % 7}.org, 10.0.{i % 300}.1\n" for i in range(700))
+    dense = " ".join(f"a{i}@b.cc" for i in range(60_000))
+    docs = spark.createDataFrame([(1, sparse, 7), (2, dense, 8), (3, "none", 9)], "doc_id long, text string, pii int")
+    for r in find_pii(docs).collect():
+        text = {1: sparse, 2: dense, 3: "none"}[r.doc_id]
+        want = [("email", m.start(), m.end(), m.group()) for m in re.finditer(r"[a-z0-9]+@[a-z0-9]+\.[a-z]+", text)]
+        want += [("ip", m.start(), m.end(), m.group()) for m in re.finditer(r"10\.0\.(\d+)\.1", text) if int(m.group(1)) < 256]
+        assert [(s.kind, s.start, s.end, s.value) for s in r.pii] == want
+        assert {s.score for s in r.pii if s.kind == "email"} <= ({1.0} if r.doc_id == 1 else {0.9})
+    masked = {r.doc_id: (r.text, r.pii) for r in mask_pii(docs).collect()}
+    assert masked[2] == (" ".join(["<EMAIL>"] * 60_000), 8) and masked[3] == ("none", 9)
+    assert masked[1][0] == re.sub(r"10\.0\.(\d|\d\d|1\d\d|2[0-4]\d|25[0-5])\.1\b", "<IP>", re.sub(r"user\S+org", "<EMAIL>", sparse))
