@@ -3,7 +3,8 @@
 A byte goes if it lies in a string of ``length`` bytes that also starts in a
 document with a smaller id. The corpus is cut into shards so that every such
 string has one shard of its own: the smallest hash of a short substring (its
-minimizer) names it. Consecutive strings with one minimizer travel as one piece.
+minimizer) names it. Consecutive strings with one minimizer travel as one piece,
+also where the minimizer comes again and again, as in a line of dashes.
 
 1. Minimizers that stand in one document only can't belong to a repeat. Their
    hashes are compared first, so that only pieces with a shared one travel.
@@ -33,6 +34,8 @@ ANCHOR, HASH_BYTES = 16, 5
 SHARD_BYTES, COMBINED_BYTES, SORT_BYTES = 16 << 20, 4 << 20, 1 << 19
 #: Bytes of text that are cut at a time: few enough for the arrays to stay in a processor's cache.
 _CUT_BYTES = 1 << 17
+#: Strings in one piece at most.
+_MOST_STRINGS = 1 << 12
 #: Stands for a missing document id, which counts as the largest.
 _NO_ID = np.iinfo(np.int64).max
 _HIGH = np.uint64(0xFFFFFFFF00000000)
@@ -85,9 +88,15 @@ def _cut(data: np.ndarray, offsets: np.ndarray, length: int) -> Pieces:
     np.add.at(crossing, np.maximum(offsets[:-1], offsets[1:] - length + 1), 1)
     np.add.at(crossing, offsets[1:], -1)
     whole = np.cumsum(crossing)[:n] == 0
-    turns = place[1:] != place[:-1]
+    least = anchors[place]
+    turns = least[1:] != least[:-1]
     starts = np.flatnonzero(whole & np.append(True, turns | ~whole[:-1]))
     ends = np.flatnonzero(whole & np.append(turns | ~whole[1:], True)) + length
+    parts = -(-(ends - starts - length + 1) // _MOST_STRINGS)
+    if (parts > 1).any():
+        nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        starts, ends = np.repeat(starts, parts) + nth * _MOST_STRINGS, np.repeat(ends, parts)
+        ends = np.minimum(ends, starts + _MOST_STRINGS - 1 + length)
     hashes = mix(anchors[place[starts]]) & np.uint64((1 << 8 * HASH_BYTES) - 1)
     return Pieces(np.searchsorted(offsets, starts, "right") - 1, starts, ends, hashes,
                   rolling.spans(starts, ends) ^ mix((ends - starts).astype(np.uint64)))
