@@ -22,9 +22,12 @@
     python -m roadflow impute-text --labeled FOLDERS --output OUT3
     python -m roadflow forecast-text --history CSV --requests TSV --output OUT4
     python -m roadflow ingest-map-file --input OSM_XML --output OUT5
+    python -m roadflow ingest-map-pbf --input OSM_PBF --output OUT6
+    python -m roadflow forecast-reports --reports CSV --trials DATA --output OUT7
+    python -m roadflow own-model-backtest --input DATA --model MODULE:CLASS --output OUT8
 
 ``DATA`` is a folder with one ``<table>.parquet`` per input table. The
-last five jobs read text files and want a new output folder. The session's
+last eight jobs want a new output folder. The session's
 master, memory and ``spark.checkpoint.dir`` come from spark-submit.
 """
 
@@ -32,6 +35,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import importlib
 
 from roadflow.session import build_session
 
@@ -67,7 +71,11 @@ def _parser() -> argparse.ArgumentParser:
     job("impute-text", "labeled", "output")
     job("forecast-text", "history", "requests", "output")
     job("ingest-map-file", "input", "output")
+    job("ingest-map-pbf", "input", "output")
+    job("forecast-reports", "reports", "trials", "output")
+    job("own-model-backtest", "input", "model", "output")
     s = job("stream-clean", "source", "lanes", "output", "checkpoint")
+    s.add_argument("--recheck", action="store_true", help="also compare readings with nearby zones")
     s.add_argument("--continuous", action="store_true")
     s = job("stream-box-counts", "source", "trials", "output", "checkpoint")
     s.add_argument("--continuous", action="store_true")
@@ -124,11 +132,20 @@ def main(argv=None) -> None:
         text.forecast_text_requests(spark, args.history, args.requests, args.output)
     elif args.job == "ingest-map-file":
         text.ingest_map_file(spark, args.input, args.output)
+    elif args.job == "ingest-map-pbf":
+        text.ingest_map_pbf(spark, args.input, args.output)
+    elif args.job == "forecast-reports":
+        text.forecast_event_reports(spark, args.reports, tables.read_trials(spark, args.trials), args.output)
+    elif args.job == "own-model-backtest":
+        module, _, name = args.model.partition(":")
+        events.own_model_backtest(spark, args.input, getattr(importlib.import_module(module), name)(),
+                                  f"{args.output}/failures").write.parquet(f"{args.output}/scores")
     elif args.job == "stream-clean":
         from roadflow.streaming import cleaning as sc
         q = sc.start_clean_readings_stream(
             spark, args.source, tables.read_lanes(spark, args.lanes), args.output, args.checkpoint,
-            available_now=not args.continuous)
+            available_now=not args.continuous,
+            edges=zones.zone_neighbor_edges(spark, args.lanes) if args.recheck else None)
         q.awaitTermination()
     elif args.job == "stream-box-counts":
         from roadflow.streaming import events as se

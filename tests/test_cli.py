@@ -110,3 +110,11 @@ def test_clean_and_recheck_text(spark, tmp_path):
     again = sorted(r[0] for r in spark.read.text(str(tmp_path / "again/labeled")).collect())
     assert again == sorted(line + '\t"Correct"' if line.endswith("\t1") else line for line in clean)
     assert spark.read.text(str(tmp_path / "clean/quarantine")).count() == 2
+
+
+def test_backtest_of_a_named_model(spark, odd):
+    out = run_folder(spark, "test-cli-own-model")
+    cli.main(["own-model-backtest", "--input", odd, "--model", "roadflow.operators.forecast:SeasonalMean", "--output", out])
+    scores = spark.read.parquet(f"{out}/scores").collect()
+    assert len(scores) == 6 and sum(r["n_failed"] for r in scores) > 0
+    assert spark.read.parquet(f"{out}/failures").where("error IS NULL").count() == 0
