@@ -15,10 +15,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadflow.session import run_folder
 
 BLOCK_BYTES = 1 << 20
+#: Size of a lookup filter that tasks get, in bits (2 MB); it doesn't grow with what is looked up.
+FILTER_BITS = 1 << 24
 #: Odd multiplier of the rolling hash, and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -111,3 +114,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+def hash_filter(hashes: DataFrame) -> np.ndarray:
+    """Bits of the numbers in column ``hash``; at most FILTER_BITS / 64 rows reach the driver."""
+    bit = F.col("hash").bitwiseAND(63).cast("int")
+    word = F.shiftrightunsigned("hash", 6).bitwiseAND(FILTER_BITS // 64 - 1)
+    rows = hashes.groupBy(word.alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")).collect()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[[r["word"] for r in rows]] = [r["bits"] for r in rows]
+    return bits.view(np.uint64)
+
+
+def in_filter(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes may be in a filter: all that are, and a few that aren't."""
+    words = bits[((hashes >> np.uint64(6)) & np.uint64(len(bits) - 1)).astype(np.int64)]
+    return (words >> (hashes & np.uint64(63))) & np.uint64(1) == 1

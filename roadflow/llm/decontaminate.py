@@ -19,10 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.llm.blocks import Rolling, blocks, mix, runs, stage
+from roadflow.llm.blocks import Rolling, blocks, hash_filter, in_filter, mix, runs, stage
 
-#: Size of the lookup filter that tasks get, in bits (2 MB); it doesn't grow with the items.
-FILTER_BITS = 1 << 24
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -90,22 +88,6 @@ def item_shingles(items: DataFrame, shingle_words: int = 5, threshold: float = 0
             .withColumn("signature", F.col("place") <= needed).drop("place"))
 
 
-def _filter(hashes: DataFrame) -> np.ndarray:
-    """Bits of the given hashes; at most FILTER_BITS / 64 rows reach the driver."""
-    bit = F.col("hash").bitwiseAND(63).cast("int")
-    word = F.shiftrightunsigned("hash", 6).bitwiseAND(FILTER_BITS // 64 - 1)
-    rows = hashes.groupBy(word.alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")).collect()
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[[r["word"] for r in rows]] = [r["bits"] for r in rows]
-    return bits.view(np.uint64)
-
-
-def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    words = bits[((hashes >> np.uint64(6)) & np.uint64(len(bits) - 1)).astype(np.int64)]
-    return (words >> (hashes & np.uint64(63))) & np.uint64(1) == 1
-
-
 def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Pairs ``(doc_id, item_id, n_shared, n_shingles, containment)`` of leaked items.
 
@@ -118,15 +100,15 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, t
     spark = docs.sparkSession
     known = stage(item_shingles(items, shingle_words, threshold), "item-shingles")
     sizes = sorted(r["size"] for r in known.select("size").distinct().collect())
-    filters = spark.sparkContext.broadcast((_filter(known.where("signature")), _filter(known)))
+    filters = spark.sparkContext.broadcast((hash_filter(known.where("signature")), hash_filter(known)))
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signatures, every = filters.value
         for batch in batches:
             marked, found = np.zeros(batch.num_rows, bool), []
             for rows, hashes, starts, ends, data in _shingles(batch.column(1), sizes):
-                marked[rows[_passes(signatures, hashes)]] = True
-                at = np.flatnonzero(_passes(every, hashes) & marked[rows])
+                marked[rows[in_filter(signatures, hashes)]] = True
+                at = np.flatnonzero(in_filter(every, hashes) & marked[rows])
                 found.append((rows[at], [_text_of(data, starts[i], ends[i]) for i in at]))
             if found:
                 yield pa.RecordBatch.from_arrays(

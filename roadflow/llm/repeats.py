@@ -8,7 +8,11 @@ also where the minimizer comes again and again, as in a line of dashes.
 
 1. Minimizers that stand in one document only can't belong to a repeat. Their
    hashes are compared first, so that only pieces with a shared one travel.
-2. Each shard sorts the suffixes of its pieces (``suffixes``). Equal strings are
+2. A line that very many documents share has different text around it in each,
+   and all these pieces have a minimizer in the line. Where one has too many, its
+   strings are named anew by longer minimizers, which take in the text around the
+   line and so spread over the shards.
+3. Each shard sorts the suffixes of its pieces (``suffixes``). Equal strings are
    then neighbors, and the smallest id among them tells whose copies go.
 
 Both exchanges combine what equal strings of a task have in common before the
@@ -25,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.blocks import Rolling, blocks, mix
+from roadflow.llm.blocks import Rolling, blocks, hash_filter, in_filter, mix, stage
 from roadflow.llm.suffixes import equal_prefixes, leading_words, suffix_order
 
 #: Bytes of the substrings whose hashes name the shards, and bytes of these hashes that travel.
@@ -34,6 +38,9 @@ ANCHOR, HASH_BYTES = 16, 5
 SHARD_BYTES, COMBINED_BYTES, SORT_BYTES = 16 << 20, 4 << 20, 1 << 19
 #: Bytes of text that are cut at a time: few enough for the arrays to stay in a processor's cache.
 _CUT_BYTES = 1 << 17
+#: Different pieces from which on a minimizer is split, and bytes that a string has beyond its longer minimizer:
+#: two bytes can't differ in enough ways to make a longer minimizer heavy too, however large the corpus.
+HEAVY_PIECES, _LOOSE_BYTES = 1 << 14, 2
 #: Strings in one piece at most.
 _MOST_STRINGS = 1 << 12
 #: Stands for a missing document id, which counts as the largest.
@@ -56,27 +63,40 @@ class Pieces(NamedTuple):
     wholes: np.ndarray
 
 
-def cut_pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> Pieces:
-    """Cut a block of texts at the strings where the minimizer changes."""
+def cut_pieces(data: np.ndarray, offsets: np.ndarray, length: int, anchor: int = ANCHOR) -> Pieces:
+    """Cut a block of texts at the strings where the minimizer, of ``anchor`` bytes, changes."""
     found, first = [], 0
     while first < len(offsets) - 1:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _CUT_BYTES, "right")) - 1)
         base = offsets[first]
-        part = _cut(data[base:offsets[last]], offsets[first:last + 1] - base, length)
+        part = _cut(data[base:offsets[last]], offsets[first:last + 1] - base, length, anchor)
         found.append(Pieces(part.rows + first, part.starts + base, part.ends + base, *part[3:]))
         first = last
     return Pieces(*(np.concatenate(x) for x in zip(*found, strict=True)))
 
 
-def _cut(data: np.ndarray, offsets: np.ndarray, length: int) -> Pieces:
+def split_heavy(data: np.ndarray, pieces: Pieces, heavy: np.ndarray, length: int) -> Pieces:
+    """Cut the pieces marked ``heavy`` again, by longer minimizers."""
+    if not heavy.any():
+        return pieces
+    rows, starts, ends = (x[heavy] for x in pieces[:3])
+    offsets = np.cumsum(np.append(0, ends - starts))
+    moved = starts - offsets[:-1]
+    finer = cut_pieces(data[np.arange(offsets[-1]) + np.repeat(moved, ends - starts)], offsets, length,
+                       max(ANCHOR, length - _LOOSE_BYTES))
+    finer = finer._replace(rows=rows[finer.rows], starts=finer.starts + moved[finer.rows], ends=finer.ends + moved[finer.rows])
+    return Pieces(*(np.append(a[~heavy], b) for a, b in zip(pieces, finer, strict=True)))
+
+
+def _cut(data: np.ndarray, offsets: np.ndarray, length: int, anchor: int) -> Pieces:
     n = len(data) - length + 1
     if n <= 0:
         return Pieces(*(np.zeros(0, np.int64),) * 3, *(np.zeros(0, np.uint64),) * 2)
     rolling = Rolling(data)
-    anchors = rolling.windows(ANCHOR)
+    anchors = rolling.windows(anchor)
     # The upper half of the hash decides, then the place; the lower half carries the place.
     least = (anchors & _HIGH) | np.arange(len(anchors), dtype=np.uint64)
-    width, span = length - ANCHOR + 1, 1
+    width, span = length - anchor + 1, 1
     while 2 * span <= width:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
@@ -137,16 +157,31 @@ def _first_of(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return order[fresh], least
 
 
-def _shared_minimizers(docs: DataFrame, length: int, shards: int) -> DataFrame:
-    """``(doc_id, hashes)``: minimizers of each document that another document has too, in several rows."""
+def _runs_by_id(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, bytes]]:
+    """Each id with its stretches as pairs of start and end; those that touch become one."""
+    if not len(ids):
+        return []
+    order = np.lexsort((starts, ids))
+    ids, starts, ends = ids[order], starts[order], ends[order]
+    first = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (starts[1:] > ends[:-1])))
+    runs = np.stack([starts[first], np.maximum.reduceat(ends, first)], axis=1)
+    return [(i, runs[p].tobytes()) for i, p in _by_key(ids[first])]
+
+
+def _shared_minimizers(docs: DataFrame, length: int, shards: int, heavy_pieces: int) -> DataFrame:
+    """``(id, hashes, heavy)``: minimizers of each document that another document has too, in several rows.
+
+    Rows with ``heavy`` list minimizers of at least ``heavy_pieces`` different pieces instead.
+    """
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, owners, hashes = _ids(batch.column(0)), [], []
+            ids, owners, hashes, wholes = _ids(batch.column(0)), [], [], []
             for first, data, offsets in blocks(batch.column(1)):
                 pieces = cut_pieces(data, offsets, length)
                 owners.append(ids[pieces.rows + first])
                 hashes.append(pieces.hashes)
+                wholes.append(pieces.wholes)
             if not hashes:
                 continue
             hashes, owners = np.concatenate(hashes), np.concatenate(owners)
@@ -155,11 +190,15 @@ def _shared_minimizers(docs: DataFrame, length: int, shards: int) -> DataFrame:
             # the shard, marked; the others are known already.
             later, chosen = np.flatnonzero(owners != least), np.sort(chosen)
             shared = np.isin(hashes[chosen], hashes[later])
-            rows = [(shard, _pack(hashes[chosen[p]], HASH_BYTES), _pack(owners[chosen[p]]), shared[p].tobytes())
+            different = np.sort(hashes[np.unique(np.concatenate(wholes), return_index=True)[1]])
+            counts = np.minimum(np.searchsorted(different, hashes[chosen], "right")
+                                - np.searchsorted(different, hashes[chosen]), (1 << 16) - 1)
+            rows = [(shard, _pack(hashes[chosen[p]], HASH_BYTES), _pack(owners[chosen[p]]), shared[p].tobytes(),
+                     _pack(counts[p], 2))
                     for shard, p in _by_key((hashes[chosen] % np.uint64(shards)).astype(np.int64))]
             if len(later):
-                rows.append((int(owners[later[0]] % shards), _pack(hashes[later], HASH_BYTES), _pack(owners[later]), None))
-            yield _table(rows, ["shard", "hashes", "ids", "shared"], [pa.int64(), *[pa.binary()] * 3])
+                rows.append((int(owners[later[0]] % shards), _pack(hashes[later], HASH_BYTES), _pack(owners[later]), None, None))
+            yield _table(rows, ["shard", "hashes", "ids", "shared", "counts"], [pa.int64(), *[pa.binary()] * 4])
 
     def compared(found: pa.Table) -> pa.Table:
         rows = found.to_pylist()
@@ -168,13 +207,16 @@ def _shared_minimizers(docs: DataFrame, length: int, shards: int) -> DataFrame:
         shared = np.frombuffer(b"".join(r["shared"] for r in new), bool)
         _, least = _first_of(hashes, ids)
         common = np.isin(hashes, hashes[shared | (ids != least)])
+        kinds, nth = np.unique(hashes[common], return_inverse=True)
+        counts = np.bincount(nth, _unpack([r["counts"] for r in new], 2)[common], len(kinds))
         hashes = np.append(hashes[common], _unpack([r["hashes"] for r in known], HASH_BYTES))
         ids = np.append(ids[common], _unpack([r["ids"] for r in known]))
-        return pa.Table.from_batches([_table([(i, _pack(hashes[p], HASH_BYTES)) for i, p in _by_key(ids)],
-                                             ["id", "hashes"], [pa.int64(), pa.binary()])])
+        rows = [(i, _pack(hashes[p], HASH_BYTES), None) for i, p in _by_key(ids)]
+        rows.append((None, None, kinds[counts >= heavy_pieces].tolist()))
+        return pa.Table.from_batches([_table(rows, ["id", "hashes", "heavy"], [pa.int64(), pa.binary(), pa.list_(pa.int64())])])
 
-    return docs.mapInArrow(local, "shard long, hashes binary, ids binary, shared binary").groupBy("shard").applyInArrow(
-        compared, "id long, hashes binary")
+    return docs.mapInArrow(local, "shard long, hashes binary, ids binary, shared binary, counts binary").groupBy(
+        "shard").applyInArrow(compared, "id long, hashes binary, heavy array<long>")
 
 
 def _table(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
@@ -182,11 +224,13 @@ def _table(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
 
-def _repeated_runs(docs: DataFrame, length: int, shards: int) -> DataFrame:
+def _repeated_runs(docs: DataFrame, length: int, shards: int, heavy: np.ndarray) -> DataFrame:
     """``(id, runs)``: stretches to remove, as pairs of start and end, in several rows for each document.
 
     ``docs`` has ``id, text, tag, hashes``, the last an array of the document's shared minimizers.
+    ``heavy`` is the filter of minimizers to split.
     """
+    heavy = docs.sparkSession.sparkContext.broadcast(heavy)
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,6 +243,7 @@ def _repeated_runs(docs: DataFrame, length: int, shards: int) -> DataFrame:
                 wanted = np.concatenate([known[r] ^ mix(np.array([r], np.uint64)) for r in rows])
                 held = np.isin(pieces.hashes ^ mix((pieces.rows + first).astype(np.uint64)), wanted)
                 pieces = Pieces(*(x[held] for x in pieces))
+                pieces = split_heavy(data, pieces, in_filter(heavy.value, pieces.hashes), length)
                 if not len(pieces.rows):
                     continue
                 rows, sizes = pieces.rows + first, pieces.ends - pieces.starts
@@ -207,9 +252,8 @@ def _repeated_runs(docs: DataFrame, length: int, shards: int) -> DataFrame:
                 # after it every byte of the piece is a repeat.
                 _, least = _first_of(pieces.wholes, owners)
                 chosen, later = np.flatnonzero(owners == least), np.flatnonzero(owners != least)
-                runs = np.stack([places, places + sizes], axis=1)
-                out = [(i % shards, None, None, None, np.int64(i).tobytes(), runs[later[p]].tobytes())
-                       for i, p in _by_key(owners[later])]
+                out = [(i % shards, None, None, None, np.int64(i).tobytes(), runs)
+                       for i, runs in _runs_by_id(owners[later], places[later], (places + sizes)[later])]
                 for shard, p in _by_key((pieces.hashes[chosen] % np.uint64(shards)).astype(np.int64)):
                     p = chosen[p]
                     text = b"".join(data[a:b].tobytes() for a, b in zip(pieces.starts[p], pieces.ends[p], strict=True))
@@ -232,8 +276,7 @@ def _repeated_runs(docs: DataFrame, length: int, shards: int) -> DataFrame:
                              np.int64, len(sizes))
         _, least = _first_of(wholes, ids)
         later, kept = np.flatnonzero(ids != least), np.flatnonzero(ids == least)
-        runs = np.stack([starts, starts + sizes], axis=1)
-        out += [(i, runs[later[p]].tobytes()) for i, p in _by_key(ids[later])]
+        out += _runs_by_id(ids[later], starts[later], (starts + sizes)[later])
         # Pieces with different minimizers have no string in common, so they may be sorted apart.
         order = kept[np.argsort(hashes[kept], kind="stable")]
         part, total = [], 0
@@ -276,11 +319,10 @@ def _later_copies(text: np.ndarray, part: np.ndarray, begins: np.ndarray, sizes:
     ends = covered[np.append(np.flatnonzero(turn)[1:] - 1, len(covered) - 1)]
     of = piece[covered[turn]]
     moved = starts[part][of] - at[of]
-    runs = np.stack([covered[turn] + moved, ends + length + moved], axis=1)
-    return [(i, runs[p].tobytes()) for i, p in _by_key(ids[of])]
+    return _runs_by_id(ids[of], covered[turn] + moved, ends + length + moved)
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, heavy_pieces: int = HEAVY_PIECES) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for every row of ``docs (doc_id, text)``.
 
     Texts are UTF-8 bytes. A byte is removed if it lies in a string of
@@ -290,7 +332,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     A null text counts as empty. A missing ``doc_id`` counts as the largest, and
     rows of one id never remove each other's text. Other columns are ignored.
-    ``length`` must be at least 16.
+    ``length`` must be at least 16. A minimizer of ``heavy_pieces`` different
+    pieces or more is split; the number changes the work, never the result.
     """
     if length < ANCHOR:
         raise ValueError(f"length must be at least {ANCHOR}")
@@ -299,9 +342,11 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     docs = docs.withColumn("tag", F.call_function("shiftleft", F.pmod(F.xxhash64("text"), F.lit(1 << 20)), F.lit(_TAG_BIT)))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(48, -(-size // SHARD_BYTES))
-    shared = _shared_minimizers(docs, length, shards).groupBy("id").agg(F.collect_list("hashes").alias("hashes"))
-    runs = _repeated_runs(docs.join(shared, "id").select("id", "text", "tag", "hashes"), length, shards).groupBy("id").agg(
-        F.collect_list("runs").alias("runs"))
+    found = stage(_shared_minimizers(docs, length, shards, heavy_pieces), "shared-minimizers")
+    heavy = hash_filter(found.select(F.explode("heavy").alias("hash")))
+    shared = found.where("heavy IS NULL").groupBy("id").agg(F.collect_list("hashes").alias("hashes"))
+    runs = _repeated_runs(docs.join(shared, "id").select("id", "text", "tag", "hashes"), length, shards, heavy).groupBy(
+        "id").agg(F.collect_list("runs").alias("runs"))
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
