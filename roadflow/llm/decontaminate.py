@@ -4,9 +4,11 @@ An item counts as leaked when at least ``threshold`` of its distinct shingles
 stand in a document. Items are partitioned by size. In each size class an item
 is known by its MinHash signature: its shingles with the smallest hashes, as
 many as the threshold needs so that any document that contains the item holds
-at least one of them. Documents of any length are looked up in the signatures,
-so a short item in a long text can't be missed, and the matches are verified by
-the exact share of shingles.
+at least one of them. Shingles that fewer items have come first, so a phrase
+that many items share doesn't make each of them a match of every document with
+that phrase. Documents of any length are looked up in the signatures, so a short
+item in a long text can't be missed, and only these matches are verified by the
+exact share of shingles.
 """
 
 from __future__ import annotations
@@ -78,14 +80,24 @@ def item_shingles(items: DataFrame, shingle_words: int = 5, threshold: float = 0
 
     shingles = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         of, "item_id long, shingle string, hash long, size int").where("item_id IS NOT NULL").distinct()
+    items_with = shingles.groupBy("shingle", "size").agg(F.count("*").alias("n_items"))
     item = Window.partitionBy("item_id")
     # A size class holds the items of up to twice as many shingles; the missing
     # shares of its largest possible item set the length of its signatures.
     largest = F.pow(F.lit(2.0), F.ceil(F.log2("n_shingles")))
     needed = F.floor(largest * F.lit(1 - threshold) + F.lit(1e-9)) + 1
-    return (shingles.withColumn("n_shingles", F.count("*").over(item))
-            .withColumn("place", F.row_number().over(item.orderBy("hash", "shingle")))
-            .withColumn("signature", F.col("place") <= needed).drop("place"))
+    return (shingles.join(items_with, ["shingle", "size"]).withColumn("n_shingles", F.count("*").over(item))
+            .withColumn("place", F.row_number().over(item.orderBy("n_items", "hash", "shingle")))
+            .withColumn("signature", F.col("place") <= needed)
+            .select("item_id", "shingle", "hash", "size", "n_shingles", "signature"))
+
+
+def candidates(held: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs ``(doc_id, item_id)`` where a document holds a shingle of the item's signature.
+
+    ``held`` has the documents' shingles as ``doc_id, shingle``, ``known`` is from ``item_shingles``.
+    """
+    return held.join(known.where("signature").select("item_id", "shingle"), "shingle").select("doc_id", "item_id").distinct()
 
 
 def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -115,13 +127,12 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, t
                     [batch.column(0).take(pa.array(np.concatenate([r for r, _ in found]))),
                      pa.array([s for _, part in found for s in part], pa.string())], ["doc_id", "shingle"])
 
-    held = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(
-        "doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(hits, "doc_id long, shingle string").distinct()
-    shared = held.join(known, "shingle").groupBy("doc_id", "item_id").agg(
-        F.count("*").alias("n_shared"), F.first("n_shingles").alias("n_shingles"),
-        F.bool_or("signature").alias("candidate"))
-    return (shared.where("candidate").withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
-            .where(F.col("containment") >= threshold).drop("candidate"))
+    held = stage(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(
+        "doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(hits, "doc_id long, shingle string").distinct(), "held-shingles")
+    shared = (candidates(held, known).join(known.select("item_id", "shingle", "n_shingles"), "item_id")
+              .join(held, ["doc_id", "shingle"]).groupBy("doc_id", "item_id").agg(
+                  F.count("*").alias("n_shared"), F.first("n_shingles").alias("n_shingles")))
+    return shared.withColumn("containment", F.col("n_shared") / F.col("n_shingles")).where(F.col("containment") >= threshold)
 
 
 def _words(text: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from roadflow.llm import queries
 from roadflow.llm.components import connected_components
-from roadflow.llm.decontaminate import contained_items, drop_leaking
+from roadflow.llm.decontaminate import candidates, contained_items, drop_leaking, item_shingles
 from roadflow.llm.simhash import close_fingerprints, fingerprint, keep_one_of_each_group, near_duplicate_groups
 from roadflow.llm.topk import top_k_inner_product
 
@@ -194,3 +194,17 @@ def test_leaks_of_altered_words(spark):
     row = contained_items(docs, items).first()
     assert (row.n_shared, row.n_shingles) == (51, 56)
     assert contained_items(docs, items, threshold=0.95).where(F.lit(True)).count() == 0
+
+
+def test_phrase_of_many_items_and_documents_makes_few_candidates(spark):
+    # Made up for the test: 200 items and 200 documents share a phrase of nine words.
+    phrase = "which of the following answers to this question is right"
+    own = [" ".join(f"w{i}x{j}" for j in range(12)) for i in range(200)]
+    items = spark.createDataFrame([(i, f"{w} {phrase}") for i, w in enumerate(own)], "item_id long, text string")
+    docs = [(i, f"{i} {phrase} and so on") for i in range(200)] + [(1000, f"so {own[7]} {phrase}")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    known = item_shingles(items)
+    assert {r.item_id for r in known.where("signature").select("item_id").collect()} == set(range(200))
+    held = item_shingles(docs.withColumnRenamed("doc_id", "item_id")).selectExpr("item_id AS doc_id", "shingle")
+    assert [tuple(r) for r in candidates(held, known).collect()] == [(1000, 7)]
+    assert [(r.doc_id, r.item_id, r.containment) for r in contained_items(docs, items).collect()] == [(1000, 7, 1.0)]
