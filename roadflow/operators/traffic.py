@@ -63,6 +63,16 @@ def _hour_number(local: Column) -> Column:
     return F.unix_date(F.to_date(local)) * 24 + F.hour(local)
 
 
+def events_while_measured(events: DataFrame, readings: DataFrame) -> DataFrame:
+    """The events that have any reading in their clock hour, the one before it or the one after it.
+
+    No other event has traffic around it, so only these need to look for detectors nearby.
+    """
+    hours = readings.select(_hour_number(F.col("measured_local")).alias("_hour")).distinct()
+    around = hours.select(F.explode(F.sequence(F.col("_hour") - 1, F.col("_hour") + 1)).alias("_hour")).distinct()
+    return events.withColumn("_hour", _hour_number(F.col("created_tstamp"))).join(around, "_hour", "left_semi").drop("_hour")
+
+
 def event_flow_impact(events: DataFrame, valid: DataFrame, zones: DataFrame, max_miles: float = 1.0) -> DataFrame:
     """Flow and speed at the zones near each event, in the hour before and the hour after it.
 

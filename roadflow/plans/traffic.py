@@ -15,6 +15,13 @@ def _valid(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
     return quality.labeled_zone_readings(readings, lanes, carry=carry).where("is_valid")
 
 
+def _measured_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid events from the time that the readings cover."""
+    parsed = quality.parse_readings(tables.read_readings(spark, data_dir), tables.read_lanes(spark, data_dir))
+    return traffic.events_while_measured(E.valid_events(tables.read_traffic_events(spark, data_dir)),
+                                         parsed.where("problem IS NULL"))
+
+
 def frozen_detector_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lane's longest run of readings that repeat one flow, to find stuck detectors."""
     parsed = quality.parse_readings(tables.read_readings(spark, data_dir), tables.read_lanes(spark, data_dir))
@@ -31,7 +38,7 @@ def event_flow_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_lane_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic as an event begins: the last valid reading of every lane within a mile."""
     return traffic.event_lane_state(
-        E.valid_events(tables.read_traffic_events(spark, data_dir)),
+        _measured_events(spark, data_dir),
         _valid(spark, data_dir, "measured_local", "speed"), tables.read_lanes(spark, data_dir))
 
 

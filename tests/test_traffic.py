@@ -151,6 +151,15 @@ def test_lane_state_at_the_edges_of_the_hour(spark):
     assert got == {(1, 1): 10, (1, 3): 13, (1, 4): 16, (2, 3): 14, (2, 4): 16}
 
 
+def test_only_events_near_readings_in_time_look_for_detectors(spark):
+    from roadflow.operators.traffic import events_while_measured
+    at = dt.datetime.fromisoformat
+    found = spark.createDataFrame([(1, at("2015-11-01 06:59:59")), (2, at("2015-11-01 07:00:00")), (3, at("2015-11-01 09:59:59")),
+                                   (4, at("2015-11-01 10:00:00"))], "event_id long, created_tstamp timestamp_ntz")
+    readings = spark.createDataFrame([(at("2015-11-01 08:30:00"),)] * 2, "measured_local timestamp_ntz")
+    assert sorted(r.event_id for r in events_while_measured(found, readings).collect()) == [2, 3]
+
+
 def test_best_split_equals_trying_all():
     from roadflow.operators.traffic import best_split
     rng = np.random.default_rng(8)
