@@ -31,16 +31,18 @@ def frozen_runs(parsed: DataFrame) -> DataFrame:
         F.when(F.col("flow") > 0, F.col("flow")).alias("flow")), day)
     in_day = Window.partitionBy(*day)
     by_time = in_day.orderBy("instant", "reading_id")
-    changed = ~F.col("flow").eqNullSafe(F.lag("flow").over(by_time))
     place = F.struct("instant", "reading_id", "measured_local")
-    runs = (readings.withColumn("changed", changed.cast("int"))
-            .withColumn("run", F.sum("changed").over(by_time))
-            .groupBy(*day, "run").agg(F.max("flow").alias("flow"), F.count("*").alias("n"),
-                                      F.min(place).alias("start"), F.max(place).alias("end")))
-    longest = F.row_number().over(in_day.orderBy(F.col("flow").isNull(), F.desc("n"), "start")) == 1
-    ends = runs.select("*", (F.col("run") == F.min("run").over(in_day)).alias("opens"),
-                       (F.col("run") == F.max("run").over(in_day)).alias("closes"), longest.alias("longest")
-                       ).where("opens OR closes OR longest")
+    # Only the first reading of each run goes on; the next run's start tells where its run ends.
+    starts = readings.select(
+        "*", F.lag(F.struct("flow", place.alias("place"))).over(by_time).alias("before"),
+        F.row_number().over(by_time).alias("at"), F.count("*").over(in_day).alias("total"),
+        F.max(place).over(in_day).alias("last")).where("before IS NULL OR NOT flow <=> before.flow")
+    runs = starts.select(
+        *day, "flow", place.alias("start"), (F.col("at") == 1).alias("opens"), F.lead("at").over(by_time).isNull().alias("closes"),
+        (F.coalesce(F.lead("at").over(by_time), F.col("total") + 1) - F.col("at")).alias("n"),
+        F.coalesce(F.lead("before.place").over(by_time), "last").alias("end"))
+    rank = F.struct(F.col("flow").isNull(), -F.col("n"), "start")
+    ends = runs.select("*", rank.eqNullSafe(F.min(rank).over(in_day)).alias("longest")).where("opens OR closes OR longest")
     in_lane = Window.partitionBy("lane_id").orderBy("start")
     goes_on = (F.col("opens") & F.coalesce(F.lag("closes").over(in_lane), F.lit(False))
                & F.col("flow").eqNullSafe(F.lag("flow").over(in_lane)))

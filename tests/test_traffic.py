@@ -41,6 +41,13 @@ def test_frozen_runs_join_at_midnight(spark):
     assert [(r["lane_id"], r["flow"], r["n_readings"]) for r in got] == [(1, 7, 3)]
 
 
+def test_frozen_runs_keep_a_row_for_each_run_only(spark, sf01, capsys):
+    traffic.frozen_detector_runs(spark, sf01).explain()
+    plan = capsys.readouterr().out
+    # Readings are put in order twice, to drop copies and by time; the other three sorts are of runs.
+    assert plan.count("Sort [") <= 5
+
+
 def _distances(spark, left, right):
     """All pairs of two small tables with their distance in miles."""
     return left.join(right).withColumn(
