@@ -182,3 +182,13 @@ def test_a_trailing_line_break_is_not_a_time(spark):
     from roadflow.functions.wallclock import with_wall_clock
     rows = spark.createDataFrame([("2015-10-19 07:05:08-04",), ("2015-10-19 07:05:08-04\n",)], "measurement_start string")
     assert [r.measured_local is None for r in with_wall_clock(rows).collect()] == [False, True]
+
+
+def test_copies_are_dropped_in_the_order_that_the_check_uses(spark, capsys):
+    rows = [(1, 10, 5), (1, 10, 5), (None, 10, 7), (None, 10, 7), (1, 11, 5), (2, 10, 6), (1, 10, 5)]
+    readings = spark.createDataFrame(rows, "reading_id long, zone_id long, flow int")
+    kept = quality.dedupe_within_groups(readings, ["zone_id"])
+    assert sorted(kept.collect(), key=str) == sorted(readings.distinct().collect(), key=str)
+    quality.flag_zone_outliers(kept, group_cols=["zone_id"]).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Sort [") == plan.count("Exchange") == 1 and "Aggregate" not in plan
