@@ -32,8 +32,7 @@ TABLE_COLUMNS = [*quality.LABEL_COLUMNS, "lane_number"]
 
 def _label(rows: DataFrame) -> DataFrame:
     """Zone-check labels of parsed, usable rows with a flow."""
-    deduped = rows.repartition(*quality.ZONE_MINUTE).dropDuplicates(
-        [*quality.ZONE_MINUTE, "reading_id"])
+    deduped = quality.dedupe_within_groups(rows, quality.ZONE_MINUTE)
     return quality.flag_zone_outliers(deduped).select(*TABLE_COLUMNS)
 
 
