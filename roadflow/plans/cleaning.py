@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadflow.operators import impute, quality
 from roadflow.operators import zones as Z
-from roadflow.session import materialize, run_folder
+from roadflow.session import materialize, run_folder, spread_out
 from roadflow.sources import tables, textfiles
 
 LABELS = list(quality.LABEL_COLUMNS)
@@ -92,8 +92,8 @@ def neighbor_outliers_after_negative_check(spark: SparkSession, data_dir: str) -
     readings, lanes = _inputs(spark, data_dir)
     parsed = quality.parse_readings(readings, lanes).filter(
         F.col("problem").isNull() & F.col("flow").isNotNull())
-    labeled = materialize(quality.flag_negative_flow(
-        quality.dedupe_within_groups(parsed.select(*quality.CHECK_COLUMNS), quality.ZONE_MINUTE)))
+    parsed = spread_out(parsed.select(*quality.CHECK_COLUMNS), readings.count(), *quality.ZONE_MINUTE)
+    labeled = materialize(quality.flag_negative_flow(quality.dedupe_within_groups(parsed, quality.ZONE_MINUTE)))
     return quality.flag_neighbor_outliers(labeled, _edges(spark, data_dir)).select(*LABELS)
 
 

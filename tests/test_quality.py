@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadflow.operators import quality
+from roadflow.plans import zones
+from roadflow.session import materialize, spread_out
+from roadflow.sources import tables
 
 UTC = dt.timezone.utc
 RECEIVED = dt.datetime(2024, 1, 2, tzinfo=UTC)
@@ -192,3 +195,25 @@ def test_copies_are_dropped_in_the_order_that_the_check_uses(spark, capsys):
     quality.flag_zone_outliers(kept, group_cols=["zone_id"]).explain()
     plan = capsys.readouterr().out
     assert plan.count("Sort [") == plan.count("Exchange") == 1 and "Aggregate" not in plan
+
+
+def test_large_tables_spread_over_more_tasks(spark):
+    rows = spark.range(1000).withColumn("zone_id", F.col("id") % 100)
+    assert spread_out(rows, 40, "zone_id", task_rows=10) is rows
+    dealt = spread_out(rows, 1000, "zone_id", task_rows=10)
+    assert dealt.rdd.getNumPartitions() == 100
+    assert dealt.groupBy("zone_id").count().where("count = 10").count() == 100
+
+
+def test_task_count_of_the_checks_follows_the_readings(spark, sf001, monkeypatch):
+    monkeypatch.setattr(spread_out, "__kwdefaults__", {"task_rows": 100})
+    data = tables.read_readings(spark, sf001), tables.read_lanes(spark, sf001)
+    tasks = -(-data[0].count() // 100)
+    labeled = materialize(quality.labeled_zone_readings(*data))
+    assert labeled.rdd.getNumPartitions() == tasks
+    edges = zones.zone_neighbor_edges(spark, sf001)
+    many = quality.flag_neighbor_outliers(labeled, edges)
+    assert many.rdd.getNumPartitions() >= labeled.count() // 100
+    monkeypatch.undo()
+    few = quality.flag_neighbor_outliers(materialize(quality.labeled_zone_readings(*data)), edges)
+    assert many.exceptAll(few).isEmpty() and few.exceptAll(many).isEmpty()
