@@ -13,6 +13,7 @@ from roadflow.functions.wallclock import measurement_instant_seconds
 from roadflow.operators.quality import dedupe_within_groups
 from roadflow.operators.roads import nearest_road
 from roadflow.operators.spatial import pairs_within
+from roadflow.session import spread_out
 
 
 def frozen_runs(parsed: DataFrame) -> DataFrame:
@@ -183,11 +184,12 @@ def lane_flow_shifts(usable: DataFrame, side_days: int = 7) -> DataFrame:
         split, "lane_id long, n_days long, shift_date date, level_before double, level_after double, explained double")
 
 
-def road_travel_times(zones: DataFrame, valid: DataFrame) -> DataFrame:
+def road_travel_times(zones: DataFrame, valid: DataFrame, n_readings: int = 0) -> DataFrame:
     """Hourly travel time along each road and direction, from the speeds at its zones.
 
     Zones follow each other in the direction of travel. A link between two of them is
     timed in the hours in which both have a speed; sums cover the timed links only.
+    Hourly speeds spread over as many tasks as ``n_readings`` need.
     """
     ahead = (F.when(F.col("direction") == "north", F.col("latitude")).when(F.col("direction") == "south", -F.col("latitude"))
              .when(F.col("direction") == "east", F.col("longitude")).when(F.col("direction") == "west", -F.col("longitude")))
@@ -198,10 +200,13 @@ def road_travel_times(zones: DataFrame, valid: DataFrame) -> DataFrame:
              .where("next_zone_id IS NOT NULL").withColumn("n_links", F.count("*").over(road))
              .withColumn("length", geodesic_miles("latitude", "longitude", "next_latitude", "next_longitude"))
              .select("road", "direction", "n_links", "length", "zone_id", "next_zone_id"))
-    speeds = valid.where("speed > 0").groupBy(
-        "zone_id", "reading_date", F.floor(F.col("minute_of_day") / 60).cast("int").alias("hour")).agg(F.avg("speed").alias("speed"))
+    measured = valid.where("speed > 0").select(
+        "zone_id", "reading_date", F.floor(F.col("minute_of_day") / 60).cast("int").alias("hour"), "speed")
+    speeds = spread_out(measured, n_readings, "zone_id", "reading_date", "hour").groupBy(
+        "zone_id", "reading_date", "hour").agg(F.avg("speed").alias("speed"))
     following = speeds.select(F.col("zone_id").alias("next_zone_id"), "reading_date", "hour", F.col("speed").alias("next_speed"))
-    timed = links.join(speeds, "zone_id").join(following, ["next_zone_id", "reading_date", "hour"])
+    meeting = ("next_zone_id", "reading_date", "hour")
+    timed = spread_out(links.join(speeds, "zone_id"), n_readings, *meeting).join(following, list(meeting))
     return timed.groupBy("road", "direction", "reading_date", "hour").agg(
         F.first("n_links").alias("n_links"), F.count("*").alias("n_timed"), F.sum("length").alias("miles"),
         F.sum(60 * F.col("length") / ((F.col("speed") + F.col("next_speed")) / 2)).alias("minutes"))

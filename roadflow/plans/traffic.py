@@ -50,7 +50,8 @@ def lane_flow_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def road_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly travel time along each road and direction, from the speeds that its detectors measure."""
-    return traffic.road_travel_times(zone_table(tables.read_lanes(spark, data_dir)), _valid(spark, data_dir, "speed"))
+    return traffic.road_travel_times(zone_table(tables.read_lanes(spark, data_dir)), _valid(spark, data_dir, "speed"),
+                                     tables.read_readings(spark, data_dir).count())
 
 
 def segment_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:

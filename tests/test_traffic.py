@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from fractions import Fraction
 
 import numpy as np
@@ -15,6 +16,7 @@ from roadflow.functions.geodesic import METERS_PER_MILE, geodesic_meters, invers
 from roadflow.operators import roads as RD
 from roadflow.operators.zones import zone_table
 from roadflow.plans import cleaning, events, roads, traffic
+from roadflow.session import spread_out
 from roadflow.sources import tables
 from tests.conftest import duck
 from tests.helpers import assert_same_rows
@@ -222,3 +224,14 @@ def test_travel_times_match_sql(spark, request, folder):
     want = con.execute(traffic.ROAD_TRAVEL_TIMES_SQL).df()
     assert len(want)
     assert_same_rows(traffic.road_travel_times(spark, data_dir).toPandas(), want, digits=4)
+
+
+def test_hourly_speeds_spread_over_tasks_by_the_number_of_readings(spark, sf001, monkeypatch, capsys):
+    few = traffic.road_travel_times(spark, sf001).toPandas()
+    monkeypatch.setattr(spread_out, "__kwdefaults__", {"task_rows": 100})
+    tasks = -(-tables.read_readings(spark, sf001).count() // 100)
+    many = traffic.road_travel_times(spark, sf001)
+    many.explain()
+    plan = capsys.readouterr().out
+    assert re.search(rf"hashpartitioning\(next_zone_id#\d+L, reading_date#\d+, hour#\d+, {tasks}\)", plan)
+    assert_same_rows(many.toPandas(), few, digits=9)
