@@ -13,6 +13,7 @@ from roadflow.sources import tables
 ONE_PASS = [
     reports.daily_zone_volume,
     reports.approx_zone_flow_quantiles,
+    reports.zone_hourly_flow_profile,
 ]
 
 
