@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from roadflow.plans import reports
+from roadflow.plans import cleaning, reports
 from roadflow.session import spread_out
 from roadflow.sources import tables
 
@@ -14,6 +14,7 @@ ONE_PASS = [
     reports.daily_zone_volume,
     reports.approx_zone_flow_quantiles,
     reports.zone_hourly_flow_profile,
+    cleaning.clean_zone_readings_5min,
 ]
 
 
