@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from roadflow.plans import cleaning, reports
+from roadflow.plans import cleaning, reports, traffic
 from roadflow.session import spread_out
 from roadflow.sources import tables
 
@@ -15,6 +15,7 @@ ONE_PASS = [
     reports.approx_zone_flow_quantiles,
     reports.zone_hourly_flow_profile,
     cleaning.clean_zone_readings_5min,
+    traffic.segment_traffic_profile,
 ]
 
 
