@@ -16,6 +16,7 @@ ONE_PASS = [
     reports.zone_hourly_flow_profile,
     cleaning.clean_zone_readings_5min,
     traffic.segment_traffic_profile,
+    cleaning.zone_minute_stats,
 ]
 
 
