@@ -18,6 +18,9 @@ ONE_PASS = [
     traffic.segment_traffic_profile,
     cleaning.zone_minute_stats,
 ]
+CHECKED_ONCE = [
+    cleaning.clean_and_impute_readings,
+]
 
 
 @pytest.fixture
@@ -31,3 +34,8 @@ def test_zone_check_spreads_by_the_number_of_readings(spark, sf001, tasks, capsy
     job(spark, sf001).explain()
     dealt = rf"hashpartitioning\(zone_id#\d+L, reading_date#\d+, (minute_of_day|bucket)#\d+, {tasks}\)"
     assert re.search(dealt, capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("job", CHECKED_ONCE, ids=lambda job: job.__name__)
+def test_checked_readings_stay_spread(spark, sf001, tasks, job):
+    assert job(spark, sf001).rdd.getNumPartitions() >= 0.9 * tasks
