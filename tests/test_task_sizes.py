@@ -20,6 +20,7 @@ ONE_PASS = [
 ]
 CHECKED_ONCE = [
     cleaning.clean_and_impute_readings,
+    cleaning.clean_neighbor_readings,
 ]
 
 
