@@ -15,6 +15,7 @@ ONE_PASS = [
     reports.approx_zone_flow_quantiles,
     reports.zone_hourly_flow_profile,
     cleaning.clean_zone_readings_5min,
+    cleaning.zone_outliers_sum_squares,
     traffic.segment_traffic_profile,
     cleaning.zone_minute_stats,
 ]
