@@ -22,6 +22,7 @@ ONE_PASS = [
 CHECKED_ONCE = [
     cleaning.clean_and_impute_readings,
     cleaning.clean_neighbor_readings,
+    cleaning.impute_rejected_flows,
 ]
 
 
