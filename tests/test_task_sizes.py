@@ -23,6 +23,7 @@ CHECKED_ONCE = [
     cleaning.clean_and_impute_readings,
     cleaning.clean_neighbor_readings,
     cleaning.impute_rejected_flows,
+    cleaning.neighbor_outliers_exact_mean,
 ]
 
 
