Hold only likely nearest nodes when counting segment events

Symptom: segment_monthly_event_counts spilled to disk when memory was short, in the step that finds each event's nearest map node.
Evidence: 404,000 events made 10.3 million pairs with nodes in reach; 5.2 million of them were sorted to pick one an event, up to 188 MB in a task. With 1 GB of heap for 6 tasks, 33 MB spilled.
Fix: a rough distance from built-in functions first gives each event's bound; only nodes within it are measured exactly and sorted. Crowded places can still be split over tasks.
Effect: at 1 GB of input CPU 619 -> 305 s, shuffle 0.48 -> 0.89 GB, spill 1.49 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 42 -> 9 s, peak JVM execution memory of a task 663 -> 143 MB; at 6 GB of input CPU 9394 -> 2817 s, shuffle 3.01 -> 5.51 GB, spill 52.26 -> 0.00 GB, read 0.85 -> 0.90 GB, longest task 497 -> 152 s, peak JVM execution memory of a task 1309 -> 537 MB; with hot keys, at 1 GB of input CPU 532 -> 302 s, shuffle 0.48 -> 0.89 GB, spill 1.49 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 37 -> 10 s, peak JVM execution memory of a task 663 -> 143 MB.

@@ -71,6 +71,17 @@ def inverse_meters(lat1, lon1, lat2, lon2) -> np.ndarray:
     return np.where(converged, s, np.nan)
 
 
+def rough_meters(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Straight-line distance on a sphere, from built-in functions alone.
+
+    Of two points, the one that is nearer on the ellipsoid is at most 1.1 percent
+    farther by this measure.
+    """
+    across = F.sin(F.radians(lon2 - lon1) / 2)
+    up = F.sin(F.radians(lat2 - lat1) / 2)
+    return F.lit(2 * WGS84_A) * F.sqrt(up * up + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * across * across)
+
+
 def direct_point(lat1, lon1, azimuth_deg, distance_m):
     """Vincenty's direct method: the point reached from (lat1, lon1) in degrees."""
     lat1, lon1 = np.asarray(lat1, dtype=float), np.asarray(lon1, dtype=float)

@@ -89,17 +89,20 @@ def referenced_nodes(positions: DataFrame) -> DataFrame:
 
 
 def roads_in_reach(points: DataFrame, positions: DataFrame, max_miles: float = 0.25,
-                   key: str = "event_id", carry: tuple[str, ...] = ()) -> DataFrame:
+                   key: str = "event_id", carry: tuple[str, ...] = (), few_pairs: bool = False) -> DataFrame:
     """The referenced node nearest each point within ``max_miles`` and its way.
 
     Nodes, the smaller side, are expanded to the grid cells that the radius can
     reach and a point has one cell; ties in distance go to the smaller node.
     Points with no node in range have no row, and copies of a point share one.
-    ``carry`` names further columns of the points to keep.
+    ``carry`` names further columns of the points to keep. With ``few_pairs``,
+    only nodes that can be the nearest are measured exactly, which suits many
+    points; ``miles`` may then differ by some micrometres, since distances are
+    refined together until all have settled.
     """
     nodes = referenced_nodes(positions)
     pairs = pairs_within(nodes, points.select(key, *carry, "latitude", "longitude"), max_miles * METERS_PER_MILE,
-                         "n_latitude", "n_longitude", "latitude", "longitude")
+                         "n_latitude", "n_longitude", "latitude", "longitude", nearest=few_pairs)
     best = pairs.groupBy(key, *carry).agg(F.min(F.struct("meters", "node_id", "way_id")).alias("_b"))
     return best.select(key, *carry, F.col("_b.node_id").alias("node_id"), F.col("_b.way_id").alias("way_id"),
                        (F.col("_b.meters") / F.lit(METERS_PER_MILE)).alias("miles"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions import boxes as B
-from roadflow.functions.geodesic import geodesic_meters
+from roadflow.functions.geodesic import geodesic_meters, rough_meters
 
 # Metres per degree of latitude at the equator, the smallest anywhere, and a
 # radius below that of any point's curvature, so that angles come out too large
@@ -99,7 +99,7 @@ def with_reached_cells(df: DataFrame, lat_col: str, lon_col: str, radius_m: floa
 def pairs_within(probes: DataFrame, targets: DataFrame, radius_m: float,
                  probe_lat: str, probe_lon: str, target_lat: str, target_lon: str,
                  keys: tuple[tuple[str, str], ...] = (), cell_deg: float | None = None,
-                 inclusive: bool = True) -> DataFrame:
+                 inclusive: bool = True, nearest: bool = False) -> DataFrame:
     """Pairs of probe and target rows whose geodesic distance is within range.
 
     Targets get one grid cell; each probe is expanded to the cells that its
@@ -107,6 +107,9 @@ def pairs_within(probes: DataFrame, targets: DataFrame, radius_m: float,
     candidates. ``keys`` adds equality column pairs ``(probe_col, target_col)``
     (for example road and direction). The result has both sides' columns and
     ``meters``. Column names of the two sides must not clash.
+
+    With ``nearest``, a target and its copies have only the pairs that can be its
+    closest one, so that a caller who looks for that needn't hold all the others.
     """
     if cell_deg is None:
         cell_deg = max(radius_m / _MIN_M_PER_DEG_LAT, 1e-3)
@@ -114,7 +117,13 @@ def pairs_within(probes: DataFrame, targets: DataFrame, radius_m: float,
     keyed_targets = with_own_cell(targets, target_lat, target_lon, cell_deg, "_tcy", "_tcx")
     cond = [F.col("_cy") == F.col("_tcy"), F.col("_cx") == F.col("_tcx")]
     cond += [F.col(a) == F.col(b) for a, b in keys]
-    candidates = keyed_probes.join(keyed_targets, cond).drop("_cy", "_cx", "_tcy", "_tcx")
+    if nearest:
+        # Grouped by target alone, not by cell, so that a crowded cell can still be split over tasks.
+        rough = rough_meters(F.col(probe_lat), F.col(probe_lon), F.col(target_lat), F.col(target_lon))
+        least = keyed_probes.join(keyed_targets, cond).groupBy(*targets.columns).agg(F.min(rough).alias("_least"))
+        keyed_targets = with_own_cell(least, target_lat, target_lon, cell_deg, "_tcy", "_tcx")
+        cond.append(rough <= F.col("_least") * 1.02 + 0.01)
+    candidates = keyed_probes.join(keyed_targets, cond).drop("_cy", "_cx", "_tcy", "_tcx", "_least")
     meters = geodesic_meters(F.col(probe_lat), F.col(probe_lon), F.col(target_lat), F.col(target_lon))
     with_d = candidates.withColumn("meters", meters)
     inside = F.col("meters") <= radius_m if inclusive else F.col("meters") < radius_m

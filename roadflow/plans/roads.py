@@ -107,7 +107,7 @@ def _segment_training(spark: SparkSession, data_dir: str) -> DataFrame:
     segments = RD.segment_features(ways, positions)
     events = E.classify_events(tables.read_traffic_events(spark, data_dir)).where(F.col("event_type").isin(*EVENT_TYPES))
     event_ways = RD.roads_in_reach(events.withColumn("month", F.col("event_month")), positions,
-                                   carry=("event_type", "month"))
+                                   carry=("event_type", "month"), few_pairs=True)
     return RD.segment_monthly_event_counts(segments, event_ways)
 
 

@@ -9,7 +9,9 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from roadflow.functions import geodesic as G
+from roadflow.operators import roads as RD
 from roadflow.operators.spatial import pairs_within, points_in_boxes
+from roadflow.plans import roads
 
 
 def dms(d, m, s):
@@ -160,3 +162,31 @@ def test_contained_ways_are_a_subset(spark, odd):
     inside = {tuple(r) for r in roads.ways_contained_in_boxes(spark, odd).collect()}
     touching = {tuple(r) for r in roads.ways_in_boxes(spark, odd).collect()}
     assert inside <= touching
+
+
+def test_nearest_pairs_hold_the_closest_point_and_few_others(spark):
+    """Crowded points, two of them in one place, and targets that come twice, lack a place or have nothing in range."""
+    rng = np.random.default_rng(5)
+    crowd = [(i, float(a), float(b)) for i, (a, b) in enumerate(zip(rng.uniform(64.0, 64.004, 300), rng.uniform(-180.004, -179.996, 300)))]
+    points = [(i, a, b + 360 if b < -180 else b) for i, a, b in crowd]
+    points.append((300, *points[7][1:]))
+    places = [(float(a), float(b)) for a, b in zip(rng.uniform(64.0, 64.004, 80), rng.uniform(-180.0, -179.996, 80))]
+    targets = [(i, "a" if i % 3 else None, *place) for i, place in enumerate([*places, points[7][1:], (10.0, 10.0), (None, 10.0)])]
+    probes = spark.createDataFrame(points, "node_id long, n_latitude double, n_longitude double").withColumn("way_id", F.lit(1))
+    events = spark.createDataFrame([*targets, *targets[:20]], "event_id long, kind string, latitude double, longitude double")
+    columns = ("n_latitude", "n_longitude", "latitude", "longitude")
+    every = pairs_within(probes, events, 400.0, *columns).toPandas()
+    few = pairs_within(probes, events, 400.0, *columns, nearest=True).toPandas()
+    assert len(few) < 2 * len(targets) < len(every) / 10
+    closest = [pairs.sort_values(["meters", "node_id"]).drop_duplicates("event_id").set_index("event_id").sort_index()
+               for pairs in (every, few)]
+    assert len(closest[0]) == 81 and closest[0].node_id[80] == 7
+    assert closest[0].node_id.equals(closest[1].node_id) and np.allclose(closest[0].meters, closest[1].meters)
+
+
+def test_segment_counts_measure_few_pairs_exactly(spark, sf001, monkeypatch):
+    asked = []
+    monkeypatch.setattr(RD, "pairs_within", lambda *args, **options: asked.append(pairs_within(*args, **options)) or asked[-1])
+    roads.segment_monthly_event_counts(spark, sf001)
+    pairs = asked[0].select("event_id", "node_id").toPandas()
+    assert 0 < pairs.event_id.nunique() <= len(pairs) < 1.5 * pairs.event_id.nunique()
